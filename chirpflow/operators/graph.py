@@ -3,21 +3,19 @@
 Both are iterative DataFrame jobs. Each iteration is a join of the edge list with the
 current node values and a combinable aggregation by node, so a hub (the viral author)
 is reduced map-side. The driver only reads one convergence figure per iteration. Node
-values are checkpointed to the shared folder every few iterations to cut the lineage;
-in between they are kept in memory and can be recomputed from the last checkpoint.
+values are checkpointed to the shared folder after every iteration: this keeps the plan
+of each iteration the same size (a self-join would otherwise double it every step) and
+lets a lost executor be replaced without recomputing earlier iterations.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chirpflow.operators.tweets import filter_retweets
-from chirpflow.session import shared_dir
-
-CHECKPOINT_EVERY = 5
-
+from chirpflow.session import fresh_dir, shared_dir
+from chirpflow.sinks.fs import remove_tree
 
 def graph_nodes(tweets: DataFrame) -> DataFrame:
     """(user_id): every known author (not 0) and every known retweeted author."""
@@ -37,22 +35,29 @@ def weighted_edges(tweets: DataFrame) -> DataFrame:
 
 
 class _Iterate:
-    """Keeps one iterate in memory and checkpoints every few steps."""
+    """Writes each iterate as Parquet to the shared folder and reads it back.
+
+    One job per iteration: convergence figures are observed on the write itself. The
+    previous iterate's folder, made by this run, is removed once superseded.
+    """
 
-    def __init__(self):
-        self.current: DataFrame | None = None
+    def __init__(self, spark, label: str):
+        self.spark = spark
+        self.label = label
         self.step = 0
+        self.previous: str | None = None
 
-    def advance(self, df: DataFrame) -> DataFrame:
+    def advance(self, df: DataFrame, *figures) -> tuple[DataFrame, dict]:
         self.step += 1
-        if self.step % CHECKPOINT_EVERY == 0:
-            nxt = df.checkpoint(eager=True)
-        else:
-            nxt = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if self.current is not None:
-            self.current.unpersist()
-        self.current = nxt
-        return nxt
+        observation = Observation(f"{self.label}-{self.step}")
+        if figures:
+            df = df.observe(observation, *figures)
+        path = fresh_dir(self.spark, f"{self.label}-{self.step}")
+        df.write.parquet(path)
+        if self.previous is not None:
+            remove_tree(self.spark, self.previous)
+        self.previous = path
+        return self.spark.read.parquet(path), (observation.get if figures else {})
 
 
 def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -72,12 +77,14 @@ def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-1
                    .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
                    .checkpoint(eager=True))
     has_out = out_weight.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
-    state = _Iterate()
-    ranks = state.advance(
+    state = _Iterate(spark, "pagerank")
+    dangling_score = F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0))
+    ranks, figures = state.advance(
         nodes.join(has_out, "user_id", "left")
         .select("user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                F.lit(1.0 / n).alias("score")))
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+                F.lit(1.0 / n).alias("score")),
+        dangling_score.alias("dangling"))
+    dangling = figures.get("dangling") or 0.0
     for _ in range(max_iter):
         flow = (transitions.join(ranks.select(F.col("user_id").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("user_id"))
@@ -87,14 +94,12 @@ def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-1
                    .select("user_id", "has_out",
                            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                            .alias("score"), F.col("score").alias("previous")))
-        updated = state.advance(updated)
-        figures = updated.agg(
-            F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
+        updated, figures = state.advance(
+            updated, F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
+            dangling_score.alias("dangling"))
         ranks = updated.drop("previous")
-        dangling = figures["dangling"] or 0.0
-        if figures["change"] < tol:
+        dangling = figures.get("dangling") or 0.0
+        if (figures.get("change") or 0.0) < tol:
             break
     return ranks.select("user_id", "score")
 
@@ -121,8 +126,9 @@ def retweet_components(tweets: DataFrame, max_iter: int = 100) -> DataFrame:
     spark = tweets.sparkSession
     shared_dir(spark)
     edges = undirected_edges(tweets).checkpoint(eager=True)
-    state = _Iterate()
-    labels = state.advance(graph_nodes(tweets).select("user_id", F.col("user_id").alias("label")))
+    state = _Iterate(spark, "components")
+    labels, _ = state.advance(graph_nodes(tweets).select("user_id",
+                                                         F.col("user_id").alias("label")))
     for _ in range(max_iter):
         neighbour_min = (edges.join(labels.select(F.col("user_id").alias("src"), "label"), "src")
                          .groupBy(F.col("dst").alias("user_id"))
@@ -135,10 +141,10 @@ def retweet_components(tweets: DataFrame, max_iter: int = 100) -> DataFrame:
                   .select("user_id",
                           F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
                           "previous"))
-        jumped = state.advance(jumped)
-        changed = jumped.where(F.col("label") != F.col("previous")).limit(1).count()
+        jumped, figures = state.advance(
+            jumped, F.count_if(F.col("label") != F.col("previous")).alias("changed"))
         labels = jumped.drop("previous")
-        if changed == 0:
+        if not figures.get("changed"):
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")

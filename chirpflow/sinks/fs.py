@@ -21,3 +21,9 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs, hpath = _fs(spark, pattern)
     found = fs.globStatus(hpath)
     return sorted(str(status.getPath().toString()) for status in (found or []))
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (for instance an intermediate iterate)."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
