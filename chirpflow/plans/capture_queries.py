@@ -17,7 +17,7 @@ from chirpflow.operators.incremental import IncrementalIngest
 from chirpflow.plans import jobs
 from chirpflow.plans.archive_queries import archive_tweets
 from chirpflow.session import fresh_dir
-from chirpflow.sinks.cards import read_cards
+from chirpflow.sinks.cards import read_cards, stage_table
 from chirpflow.sources.capture import read_capture, scan_lines
 from chirpflow.sources.tables import read_status_deletions
 
@@ -70,14 +70,17 @@ def language_export_query(spark, data_dir):
 
 
 def most_retweeted_report_query(spark, data_dir):
-    report = jobs.most_retweeted_report(read_capture(spark, data_dir), 10, 10)
-    jobs.write_report(report, fresh_dir(spark, "report"))
+    # The report has at most k x n rows; it is staged once, then written as cards.
+    report = stage_table(jobs.most_retweeted_report(read_capture(spark, data_dir), 10, 10),
+                         "report")
+    jobs.write_report(report, fresh_dir(spark, "report-cards"))
     return report
 
 
 def top_tweets_of_top_users_query(spark, data_dir):
-    report = jobs.top_tweets_of_top_users(read_capture(spark, data_dir), 10, 10)
-    jobs.write_report(report, fresh_dir(spark, "report"))
+    report = stage_table(jobs.top_tweets_of_top_users(read_capture(spark, data_dir), 10, 10),
+                         "report")
+    jobs.write_report(report, fresh_dir(spark, "report-cards"))
     return report
 
 

@@ -14,9 +14,23 @@ from chirpflow.schema import CAPTURE_DDL
 from chirpflow.sources.tables import read_table
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over the cluster's cores when the scan is too coarse.
+
+    Parsing JSON is CPU-bound. A capture of many files scans into at least as many
+    splits as there are cores and is left alone; a capture landed as one large file
+    (one Parquet row group) would otherwise be parsed by a single task, so its lines
+    are dealt round-robin to every core first.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed capture table of a data folder."""
-    return read_table(spark, data_dir, "tweet_lines", CAPTURE_DDL)
+    """The landed capture table of a data folder, spread for parsing."""
+    return spread(read_table(spark, data_dir, "tweet_lines", CAPTURE_DDL))
 
 
 def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -39,8 +53,8 @@ def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_capture_any(spark: SparkSession, path: str) -> DataFrame:
     """A capture given as a Parquet table path or as JSON-lines text files."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(CAPTURE_DDL).parquet(path)
-    return read_capture_text(spark, path)
+        return spread(spark.read.schema(CAPTURE_DDL).parquet(path))
+    return spread(read_capture_text(spark, path))
 
 
 def scan_lines(capture: DataFrame) -> DataFrame:
