@@ -92,8 +92,11 @@ def top_tweets_of_top_users(capture: DataFrame, k: int = 10, n: int = 10,
 
 
 def write_report(report: DataFrame, output: str) -> None:
-    """Write report cards as text, ordered by rank and position."""
-    (report.repartitionByRange(1, "user_rank", "pos").sortWithinPartitions("user_rank", "pos")
+    """Write report cards as one text file, ordered by rank and position.
+
+    A report has at most k x n rows, so one task writes it.
+    """
+    (report.coalesce(1).sortWithinPartitions("user_rank", "pos")
      .select("card").write.mode("errorifexists").text(output))
 
 
