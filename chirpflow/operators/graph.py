@@ -3,7 +3,7 @@
 Both are iterative DataFrame jobs. Each iteration is a join of the edge list with the
 current node values and a combinable aggregation by node, so a hub (the viral author)
 is reduced map-side. The driver only reads one convergence figure per iteration. Node
-values are checkpointed to the shared folder after every iteration: this keeps the plan
+values are written to the shared folder after every iteration: this keeps the plan
 of each iteration the same size (a self-join would otherwise double it every step) and
 lets a lost executor be replaced without recomputing earlier iterations.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.tweets import filter_retweets
 from chirpflow.session import fresh_dir, shared_dir
+from chirpflow.sinks.cards import stage_table
 from chirpflow.sinks.fs import remove_tree
 
 def graph_nodes(tweets: DataFrame) -> DataFrame:
@@ -69,13 +70,13 @@ def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-1
     """
     spark = tweets.sparkSession
     shared_dir(spark)
-    nodes = graph_nodes(tweets).checkpoint(eager=True)
+    nodes = stage_table(graph_nodes(tweets), "pagerank-nodes")
     n = nodes.count()
     edges = weighted_edges(tweets)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (edges.join(out_weight, "src")
-                   .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-                   .checkpoint(eager=True))
+    transitions = stage_table(edges.join(out_weight, "src")
+                              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")),
+                              "pagerank-edges")
     has_out = out_weight.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
     state = _Iterate(spark, "pagerank")
     dangling_score = F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0))
@@ -125,7 +126,7 @@ def retweet_components(tweets: DataFrame, max_iter: int = 100) -> DataFrame:
     """
     spark = tweets.sparkSession
     shared_dir(spark)
-    edges = undirected_edges(tweets).checkpoint(eager=True)
+    edges = stage_table(undirected_edges(tweets), "components-edges")
     state = _Iterate(spark, "components")
     labels, _ = state.advance(graph_nodes(tweets).select("user_id",
                                                          F.col("user_id").alias("label")))

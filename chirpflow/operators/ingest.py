@@ -194,14 +194,18 @@ def ingest_quality_report(capture: DataFrame) -> DataFrame:
 
     ``line_count`` counts lines and ``distinct_values`` distinct line texts per outcome.
     The reason is only computed for rejected lines; everything is one aggregation.
+    Distinct texts are counted by their 128-bit MD5 digests, so the shuffle carries 16
+    bytes per line instead of the line; a collision among 10^12 lines has a probability
+    near 10^-15.
     """
     flagged = _flag_lines(capture, ["line_id"])
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(
         rejection_reason(F.col("value")))
-    return (flagged.select(outcome.alias("outcome"), "value")
+    digest = F.unhex(F.md5(F.col("value")))
+    return (flagged.select(outcome.alias("outcome"), digest.alias("digest"))
             .groupBy("outcome")
             .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.count_distinct("value").alias("distinct_values")))
+                 F.count_distinct("digest").alias("distinct_values")))
 
 
 def drop_incomplete(capture: DataFrame) -> DataFrame:

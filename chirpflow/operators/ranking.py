@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.retweets import retweets_per_tweet, retweets_per_user
 from chirpflow.operators.tweets import filter_retweets
-from chirpflow.session import shared_dir
+from chirpflow.sinks.cards import stage_table
 from chirpflow.sources.archive import FLAT_TWEETS_CTE
 
 # monotonically_increasing_id() puts the partition index above bit 33.
@@ -26,17 +26,15 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str,
     """Add ``rank_col``, the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end with a unique key) for positions to be
-    repeatable. The sorted and indexed rows are checkpointed to the shared folder, so
+    repeatable. The sorted and indexed rows are written once to the shared folder, so
     the partition sizes and the rows they offset come from one materialisation, and a
     lost executor cannot renumber them.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    indexed = (df.repartitionByRange(parts, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_row", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    indexed = stage_table(df.repartitionByRange(parts, *order)
+                          .sortWithinPartitions(*order)
+                          .withColumn("_row", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright(F.col("_row"), _PARTITION_SHIFT)
     indexed = indexed.withColumn("_part", part)
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -104,11 +104,11 @@ def export_all_languages(capture: DataFrame, folder: str) -> DataFrame:
     """Write every tweet's card into ``<folder>/lang=<value>``; return counts per lang.
 
     The capture is parsed once and staged; the cards and the counts are both read from
-    the staged tweets.
+    the staged tweets. Each task writes one file per language it holds, so a dominant
+    language is written by every task rather than funnelled into one.
     """
     tweets = stage_table(ingest_tweets(capture), "parsed-capture")
     (tweets.select("lang", basic_card().alias("card"))
-     .repartition("lang")
      .write.partitionBy("lang").mode("errorifexists").text(folder))
     return tweets.groupBy("lang").agg(F.count(F.lit(1)).alias("tweet_count"))
 
