@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # Language codes the detector learns and predicts.
 LANGUAGES = ["es", "en", "fr", "ca", "pt", "it", "de"]
 
-NGRAM_SIZES = (1, 2, 3, 4)
+# Character bigrams and trigrams; with the word-edge spaces they also carry single
+# letters such as accented ones.
+NGRAM_SIZES = (2, 3)
 BUCKETS = 1 << 17
 SMOOTHING = 0.05
 
