@@ -171,3 +171,29 @@ RETWEET_EDGES_SQL = FLAT_TWEETS_CTE + """
 SELECT user_id AS src, retweeted_user_id AS dst, count(*) AS retweets,
        count(DISTINCT retweeted_tweet_id) AS distinct_tweets
 FROM retweets WHERE retweeted_user_id IS NOT NULL GROUP BY 1, 2"""
+
+
+def retweet_cascades(tweets: DataFrame) -> DataFrame:
+    """How retweets of each archived tweet spread over time.
+
+    One row per tweet present in the table and hour since its posting with at least one
+    retweet: (tweet_id, hours_since, retweet_count). ``hours_since`` is the floor of
+    (retweet time - posting time) / 1 hour, negative when clocks disagree. Retweets are
+    counted per (tweet, hour) map-side before the join with one posting time per tweet.
+    """
+    posted = tweets.groupBy("tweet_id").agg(F.min("timestamp_ms").alias("posted_ms"))
+    retweet_times = (filter_retweets(tweets)
+                     .select(F.col("retweeted_tweet_id").alias("tweet_id"), "timestamp_ms"))
+    hours = F.floor((F.col("timestamp_ms") - F.col("posted_ms")) / F.lit(3_600_000))
+    return (retweet_times.join(posted, "tweet_id")
+            .groupBy("tweet_id", hours.cast("bigint").alias("hours_since"))
+            .agg(F.count(F.lit(1)).alias("retweet_count")))
+
+
+RETWEET_CASCADES_SQL = FLAT_TWEETS_CTE + """
+, posted AS (SELECT tweet_id, min(timestamp_ms) AS posted_ms FROM tweets GROUP BY 1)
+SELECT r.retweeted_tweet_id AS tweet_id,
+       CAST(floor((r.timestamp_ms - p.posted_ms) / 3600000) AS BIGINT) AS hours_since,
+       count(*) AS retweet_count
+FROM retweets r JOIN posted p ON p.tweet_id = r.retweeted_tweet_id
+GROUP BY 1, 2"""

@@ -86,6 +86,10 @@ def retweet_delay_query(spark, data_dir):
     return retweets.retweet_delay(archive_tweets(spark, data_dir))
 
 
+def retweet_cascades_query(spark, data_dir):
+    return retweets.retweet_cascades(archive_tweets(spark, data_dir))
+
+
 def latest_retweeted_followers_query(spark, data_dir):
     return retweets.latest_retweeted_followers(archive_tweets(spark, data_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import os
 
 from pyspark.sql import functions as F
@@ -81,3 +82,62 @@ def test_jobs_from_text_files(spark, odd_dir, scratch_dir):
     from_table = jobs.most_retweeted_report(table, 10, 10)
     assert _bag(from_text.select("user_rank", "pos", "card")) == \
         _bag(from_table.select("user_rank", "pos", "card"))
+
+
+def test_export_all_languages_folders(spark, odd_dir, scratch_dir):
+    capture = read_capture(spark, odd_dir)
+    folder = os.path.join(scratch_dir, "by-lang")
+    counts = {r.lang: r.tweet_count for r in jobs.export_all_languages(capture, folder).collect()}
+    expected = collections.Counter(r.lang for r in ingest_tweets(capture).collect())
+    assert counts == dict(expected)
+    written = collections.Counter()
+    for sub in os.listdir(folder):
+        if sub.startswith("lang="):
+            written[sub] = read_cards(spark, os.path.join(folder, sub)).count()
+    assert sum(written.values()) == sum(expected.values())
+    assert written["lang=es"] == expected["es"] and written["lang=ES"] == expected["ES"]
+
+
+def test_top_users_enriched_uses_latest_profile(spark, odd_dir):
+    tweets = archive_tweets(spark, odd_dir)
+    snapshots = read_account_snapshots(spark, odd_dir)
+    latest = {}
+    for r in snapshots.collect():
+        key = (r.snapshot_at, r.followers_count, _neg(r.screen_name))
+        if r.user_id not in latest or key > latest[r.user_id][0]:
+            latest[r.user_id] = (key, r)
+    rows = profiles_top(tweets, snapshots)
+    for r in rows:
+        if r.user_id in latest:
+            best = latest[r.user_id][1]
+            assert (r.screen_name, r.followers_count) == (best.screen_name, best.followers_count)
+        else:
+            assert r.screen_name is None and r.name is None and r.followers_count is None
+    assert [r.user_rank for r in sorted(rows, key=lambda r: r.user_rank)] == list(range(1, len(rows) + 1))
+
+
+def _neg(text):
+    return tuple(-ord(c) for c in text) + (1,)
+
+
+def profiles_top(tweets, snapshots):
+    from chirpflow.operators.profiles import top_users_enriched
+    return top_users_enriched(tweets, snapshots, 10).collect()
+
+
+def test_deletion_audit_brute_force(spark, odd_dir):
+    notices = read_status_deletions(spark, odd_dir)
+    tweets = archive_tweets(spark, odd_dir)
+    lines = ingest_tweets(read_capture(spark, odd_dir))
+    record_ids = {r.tweet_id for r in tweets.select("tweet_id").collect()}
+    line_ids = {r.tweet_id for r in lines.select("tweet_id").collect()}
+    expected = {}
+    for r in notices.collect():
+        n, first = expected.get(r.status_id, (0, r.deleted_at))
+        expected[r.status_id] = (n + 1, min(first, r.deleted_at))
+    got = {r.status_id: r for r in deletion_audit(notices, tweets, lines).collect()}
+    assert set(got) == set(expected)
+    for sid, (n, first) in expected.items():
+        assert (got[sid].notices, got[sid].first_deleted_at) == (n, first)
+        assert got[sid].in_records == (sid in record_ids)
+        assert got[sid].in_lines == (sid in line_ids)
