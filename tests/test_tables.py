@@ -141,3 +141,18 @@ def test_deletion_audit_brute_force(spark, odd_dir):
         assert (got[sid].notices, got[sid].first_deleted_at) == (n, first)
         assert got[sid].in_records == (sid in record_ids)
         assert got[sid].in_lines == (sid in line_ids)
+
+
+def test_incremental_ingest_recovers_lost_progress(spark, odd_dir, scratch_dir):
+    # The odd capture relabelled as three capture files by line ranges, for this test.
+    capture = read_capture(spark, odd_dir).withColumn(
+        "file_name", F.concat(F.lit("part-"), (F.col("line_id") % 3).cast("string")))
+    state = IncrementalIngest(spark, scratch_dir)
+    assert state.run(capture.where(F.col("file_name") == "part-0")) == 1
+    # A run that wrote its rows but stopped before recording its files.
+    state.run(capture.where(F.col("file_name") == "part-1"))
+    from chirpflow.sinks.fs import remove_tree
+    remove_tree(spark, state.files_path)
+    assert state.run(capture) == 3
+    assert state.run(capture) == 0
+    assert _bag(state.table()) == _bag(ingest_tweets_extended(capture))
