@@ -126,20 +126,30 @@ def _ingest(capture: DataFrame, extended: bool, keep: list[str]) -> DataFrame:
             .select(*keep, *[fields[c].alias(c) for c in columns]))
 
 
-def ingest_tweets(capture: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def ingest_tweets(capture: DataFrame, keep: list[str] | None = None,
+                  on_error: str = "drop") -> DataFrame:
     """Six-column tweets of the accepted capture lines, with ``line_id``.
 
-    ``retweeted_status`` is not read. Redelivered lines give repeated rows.
+    ``retweeted_status`` is not read. Redelivered lines give repeated rows. With
+    ``on_error="fail"`` the call raises :class:`StrictIngestError` when a line is
+    malformed or has an unusable value (blank lines and objects missing a key are still
+    skipped).
     """
+    if on_error == "fail":
+        _raise_on_offenders(capture, extended=False)
     return _ingest(capture, extended=False, keep=keep or ["line_id"])
 
 
-def ingest_tweets_extended(capture: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def ingest_tweets_extended(capture: DataFrame, keep: list[str] | None = None,
+                           on_error: str = "drop") -> DataFrame:
     """Ten-column tweets with retweet lineage, with ``line_id``.
 
     Lines that the six-column ingestion accepts but whose retweeted_status is malformed
-    are dropped here.
+    are dropped here. ``on_error`` is as for :func:`ingest_tweets`, a malformed
+    retweeted_status counting as an error.
     """
+    if on_error == "fail":
+        _raise_on_offenders(capture, extended=True)
     return _ingest(capture, extended=True, keep=keep or ["line_id"])
 
 
@@ -233,14 +243,20 @@ class StrictIngestError(ValueError):
     """Raised by a strict ingestion run that meets a line it must not skip."""
 
 
+def _raise_on_offenders(capture: DataFrame, extended: bool) -> None:
+    reasons = ["not_object", "bad_value"] + (["bad_retweet"] if extended else [])
+    offenders = rejected_lines(capture).where(F.col("reason").isin(reasons))
+    first = offenders.select("line_id", "value", "reason").limit(1).collect()
+    if first:
+        row = first[0]
+        raise StrictIngestError(f"line {row['line_id']} ({row['reason']}) is not a usable "
+                                f"tweet: {row['value'][:200]!r}")
+
+
 def ingest_strict(capture: DataFrame) -> DataFrame:
     """Extended ingestion in fail mode: raise when any line must abort the run.
 
     Blank lines and objects missing a required key are skipped silently, as in the
     lenient mode.
     """
-    offending = strict_ingest_check(capture).limit(1).collect()
-    if offending:
-        row = offending[0]
-        raise StrictIngestError(f"line {row['line_id']} is not a usable tweet: {row['value'][:200]!r}")
-    return ingest_tweets_extended(capture)
+    return ingest_tweets_extended(capture, on_error="fail")

@@ -83,6 +83,10 @@ def test_strict_mode(spark):
     assert ingest.ingest_strict(ok).count() == 1
     with pytest.raises(ingest.StrictIngestError):
         ingest.ingest_strict(_capture(spark, [BASE, BASE[:-1]]))
+    bad_retweet = _capture(spark, [BASE[:-1] + ',"retweeted_status":"x"}'])
+    assert ingest.ingest_tweets(bad_retweet, on_error="fail").count() == 1
+    with pytest.raises(ingest.StrictIngestError):
+        ingest.ingest_tweets_extended(bad_retweet, on_error="fail")
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
