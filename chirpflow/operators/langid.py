@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chirpflow.sinks.cards import stage_table
+
 # Language codes the detector learns and predicts.
 LANGUAGES = ["es", "en", "fr", "ca", "pt", "it", "de"]
 
@@ -31,30 +33,30 @@ def _normalised(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(t), F.lit(" "))
 
 
-def _gram_buckets(chars: Column) -> Column:
-    """Array of hashed n-gram buckets of a text given as an array of characters.
+def _grams(t: Column) -> Column:
+    """Array of every overlapping n-gram of a normalised text (n in ``NGRAM_SIZES``).
 
-    Each n-gram is built from array elements (constant time each), so long texts cost
-    time linear in their length.
+    Non-overlapping n-grams are cut by a regular expression from each of the n start
+    offsets, which together give all overlapping ones, using only built-in expressions.
     """
-    def cut(n: int):
-        # A one-argument lambda: transform passes only the element, not its index.
-        return lambda i: F.concat(*[F.element_at(chars, i + j) for j in range(n)])
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - n + 1, F.lit(1))),
-                         cut(n)) for n in NGRAM_SIZES]
-    return F.transform(F.filter(F.flatten(F.array(*grams)), lambda g: g.isNotNull()),
-                       lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS)).cast("int"))
+    parts = []
+    for n in NGRAM_SIZES:
+        pattern = "(" + "." * n + ")"
+        for offset in range(n):
+            shifted = F.substring(t, offset + 1, 1 << 30) if offset else t
+            parts.append(F.regexp_extract_all(shifted, F.lit(pattern), 1))
+    return F.flatten(F.array(*parts))
 
 
 def explode_grams(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per n-gram bucket occurrence of ``df.text``, with the ``keep`` columns.
 
     The text is normalised once per row (an explode keeps the optimizer from inlining
-    the normalisation into every n-gram) before the n-grams are cut.
+    the normalisation into every n-gram), then its n-grams are cut and hashed.
     """
-    chars = F.split(_normalised(F.col("text")), "")
-    normalised = df.select(*keep, F.explode(F.array(chars)).alias("_chars"))
-    return normalised.select(*keep, F.explode(_gram_buckets(F.col("_chars"))).alias("bucket"))
+    normalised = df.select(*keep, F.explode(F.array(_normalised(F.col("text")))).alias("_t"))
+    grams = normalised.select(*keep, F.explode(_grams(F.col("_t"))).alias("_g"))
+    return grams.select(*keep, F.pmod(F.xxhash64("_g"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
 def train_language_model(labelled: DataFrame) -> DataFrame:
@@ -64,8 +66,8 @@ def train_language_model(labelled: DataFrame) -> DataFrame:
     text's score needs only the buckets the language has seen.
     """
     grams = explode_grams(labelled, ["lang"])
-    counts = grams.groupBy("lang", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.checkpoint(eager=True)
+    counts = stage_table(grams.groupBy("lang", "bucket").agg(F.count(F.lit(1)).alias("n")),
+                         "language-counts")
     # Smoothing spreads over the buckets seen in training (at most BUCKETS): one number.
     vocabulary = counts.select("bucket").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
