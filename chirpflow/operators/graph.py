@@ -61,7 +61,7 @@ class _Iterate:
         return self.spark.read.parquet(path), (observation.get if figures else {})
 
 
-def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                      max_iter: int = 200) -> DataFrame:
     """PageRank of users over retweet weights; scores sum to 1.
 
@@ -87,14 +87,20 @@ def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-1
         dangling_score.alias("dangling"))
     dangling = figures.get("dangling") or 0.0
     for _ in range(max_iter):
-        flow = (transitions.join(ranks.select(F.col("user_id").alias("src"), "score"), "src")
-                .groupBy(F.col("dst").alias("user_id"))
-                .agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
+        # Contributions along edges and each node's own row meet in one aggregation.
+        inflow = (transitions.join(ranks.select(F.col("user_id").alias("src"), "score"), "src")
+                  .select(F.col("dst").alias("user_id"), (F.col("score") * F.col("p")).alias("inflow"),
+                          F.lit(None).cast("boolean").alias("has_out"),
+                          F.lit(None).cast("double").alias("previous")))
+        own = ranks.select("user_id", F.lit(0.0).alias("inflow"), "has_out",
+                           F.col("score").alias("previous"))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (ranks.join(flow, "user_id", "left")
+        updated = (inflow.unionByName(own).groupBy("user_id")
+                   .agg(F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"),
+                        F.max("previous").alias("previous"))
                    .select("user_id", "has_out",
-                           (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                           .alias("score"), F.col("score").alias("previous")))
+                           (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("score"),
+                           "previous"))
         updated, figures = state.advance(
             updated, F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
             dangling_score.alias("dangling"))
@@ -127,11 +133,12 @@ def retweet_components(tweets: DataFrame, max_iter: int = 100) -> DataFrame:
     spark = tweets.sparkSession
     shared_dir(spark)
     edges = stage_table(undirected_edges(tweets), "components-edges")
+    nodes = stage_table(graph_nodes(tweets), "components-nodes")
     state = _Iterate(spark, "components")
-    labels, _ = state.advance(graph_nodes(tweets).select("user_id",
-                                                         F.col("user_id").alias("label")))
+    labels, _ = state.advance(nodes.select("user_id", F.col("user_id").alias("label")))
     for _ in range(max_iter):
-        neighbour_min = (edges.join(labels.select(F.col("user_id").alias("src"), "label"), "src")
+        sources = labels.select(F.col("user_id").alias("src"), "label")
+        neighbour_min = (edges.join(sources, "src")
                          .groupBy(F.col("dst").alias("user_id"))
                          .agg(F.min("label").alias("nmin")))
         hop = (labels.join(neighbour_min, "user_id", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.ingest import ingest_tweets_extended, rejected_lines
 from chirpflow.schema import EXTENDED_COLUMNS
-from chirpflow.session import shared_dir
+from chirpflow.sinks.cards import stage_table
 from chirpflow.sinks.fs import path_exists
 
 
@@ -42,10 +42,9 @@ class IncrementalIngest:
     def run(self, capture: DataFrame) -> int:
         """Ingest the files of ``capture`` not done yet; return how many files were new."""
         # Fixed before anything is written, since the done list changes during the run.
-        shared_dir(self.spark)
-        new_files = (capture.select("file_name").distinct()
-                     .join(self.done_files(), "file_name", "left_anti")
-                     .checkpoint(eager=True))
+        new_files = stage_table(capture.select("file_name").distinct()
+                                .join(self.done_files(), "file_name", "left_anti"),
+                                "new-capture-files")
         count = new_files.count()
         if count == 0:
             return 0
