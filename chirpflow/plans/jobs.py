@@ -28,7 +28,7 @@ from chirpflow.functions.cards import basic_card, extended_card
 from chirpflow.operators.ingest import ingest_tweets, ingest_tweets_extended
 from chirpflow.operators.reports import report_first_retweeted, report_top_retweeted
 from chirpflow.operators.tweets import filter_language
-from chirpflow.session import build_session
+from chirpflow.session import build_session, staging_scope
 from chirpflow.sinks.cards import export_cards, stage_table, write_run_summary
 from chirpflow.sources.capture import read_capture_any
 
@@ -118,7 +118,11 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 2
     spark = build_session()
-    command, args = argv[0], argv[1:]
+    with staging_scope(spark):
+        return _run(spark, argv[0], argv[1:])
+
+
+def _run(spark: SparkSession, command: str, args: list[str]) -> int:
     if command == "language-export":
         lang, folder, source = args[:3]
         summary_path = args[3] if len(args) > 3 else os.path.join(folder, f"_summary_{lang}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -49,6 +51,35 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("staging",
+                                                                           default=None)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder below the shared folder, unique to this call."""
-    return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    """A new, not yet existing folder below the shared folder, unique to this call.
+
+    Inside :func:`staging_scope` the folder is recorded and removed when the scope ends.
+    """
+    path = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    made = _SCOPE.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextlib.contextmanager
+def staging_scope(spark: SparkSession):
+    """Remove, on exit, every folder that :func:`fresh_dir` handed out inside the scope.
+
+    For whole jobs whose staged tables are not needed once their outputs are written.
+    """
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        from chirpflow.sinks.fs import path_exists, remove_tree
+        for path in made:
+            if path_exists(spark, path):
+                remove_tree(spark, path)

@@ -156,3 +156,19 @@ def test_incremental_ingest_recovers_lost_progress(spark, odd_dir, scratch_dir):
     assert state.run(capture) == 3
     assert state.run(capture) == 0
     assert _bag(state.table()) == _bag(ingest_tweets_extended(capture))
+
+
+def test_staging_scope_removes_only_its_folders(spark, odd_dir, scratch_dir):
+    from chirpflow.session import fresh_dir, staging_scope
+    from chirpflow.sinks.fs import path_exists
+    outside = fresh_dir(spark, "kept")
+    spark.range(3).write.parquet(outside)
+    output = os.path.join(scratch_dir, "report")
+    with staging_scope(spark):
+        report = jobs.most_retweeted_report(read_capture(spark, odd_dir), 10, 10)
+        jobs.write_report(report, output)
+        inside = fresh_dir(spark, "scoped")
+        spark.range(3).write.parquet(inside)
+    assert not path_exists(spark, inside)
+    assert path_exists(spark, outside) and path_exists(spark, output)
+    assert spark.read.text(output).count() > 0
