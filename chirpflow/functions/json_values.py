@@ -21,9 +21,20 @@ def integer_from_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+# VARIANT types that hold a JSON integer literal.
+INTEGER_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+
+
 def integer_from_variant(value: Column) -> Column:
-    """As :func:`integer_from_text`, for a VARIANT leaf."""
-    return integer_from_text(F.try_variant_get(value, "$", "string"))
+    """As :func:`integer_from_text`, for a VARIANT leaf.
+
+    Only integer literals and digit strings qualify: a number written with a fraction
+    or an exponent (even ``5.0``) does not, whatever its value.
+    """
+    kind = F.schema_of_variant(value)
+    return (F.when(kind.isin(INTEGER_VARIANT_TYPES), F.try_variant_get(value, "$", "bigint"))
+            .when(kind == F.lit("STRING"),
+                  integer_from_text(F.try_variant_get(value, "$", "string"))))
 
 
 def is_variant_string(value: Column) -> Column:
