@@ -7,7 +7,7 @@ them. Both give the same columns, so ingestion does not care which one it gets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.schema import CAPTURE_DDL
@@ -34,17 +34,39 @@ def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """JSON-lines text files as capture rows.
+    """JSON-lines text files as capture rows, numbered in capture order.
 
-    ``line_id`` follows file and line order within this read (it is increasing, not
-    dense); ``line_no`` and ``received_at`` are unknown for plain text and left null.
-    Lines are kept byte for byte, blank and broken ones included.
+    ``line_id`` runs 0, 1, 2, ... over the files in path order and the lines of each
+    file in order; ``line_no`` is the 1-based line number within its file;
+    ``received_at`` is unknown for plain text and left null. Lines are kept byte for
+    byte, blank and broken ones included.
+
+    Spark reads a file as one or more splits and may pack splits of several files into
+    one task, so the scan order is not capture order. The lines are read once and staged
+    with their split (file, start offset) and their position in the task; the line count
+    per split (one row per split of the input) then gives each split its first line id.
     """
-    lines = spark.read.text(paths if isinstance(paths, list) else [paths])
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
+    from chirpflow.sinks.cards import stage_table
+    raw = spark.read.text(paths if isinstance(paths, list) else [paths])
+    lines = stage_table(raw.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value"), "capture-text")
+    splits = lines.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
+    # One row per input split (about one per 128 MB of text): ordered in one task.
+    before = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first_row",
+        F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_first_id"))
+    file_start = F.min("_first_id").over(Window.partitionBy("file_name"))
+    offsets = offsets.withColumn("_file_first_id", file_start)
+    line_id = F.col("_first_id") + F.col("_row") - F.col("_first_row")
+    return lines.join(offsets, ["file_name", "_block"]).select(
+        line_id.alias("line_id"),
+        "file_name",
+        (line_id - F.col("_file_first_id") + 1).alias("line_no"),
         F.lit(None).cast("timestamp").alias("received_at"),
         "value",
     )

@@ -172,3 +172,24 @@ def test_staging_scope_removes_only_its_folders(spark, odd_dir, scratch_dir):
     assert not path_exists(spark, inside)
     assert path_exists(spark, outside) and path_exists(spark, output)
     assert spark.read.text(output).count() > 0
+
+
+def test_text_capture_keeps_file_and_line_order(spark, scratch_dir):
+    # Three made-up files of different sizes, read with small splits so that Spark packs
+    # and reorders them.
+    folder = os.path.join(scratch_dir, "text")
+    os.makedirs(folder)
+    expected = []
+    for f, count in (("a.jsonl", 3000), ("b.jsonl", 10), ("c.jsonl", 5000)):
+        rows = [f'{{"file":"{f}","n":{i}}}' for i in range(count)]
+        with open(os.path.join(folder, f), "w", encoding="utf-8") as out:
+            out.write("\n".join(rows) + "\n")
+        expected += [(f, i + 1, r) for i, r in enumerate(rows)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_capture_text(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted(got, key=lambda r: r.line_id)
+    assert [r.line_id for r in got] == list(range(len(expected)))
+    assert [(os.path.basename(r.file_name), r.line_no, r.value) for r in got] == expected
