@@ -48,8 +48,8 @@ class IncrementalIngest:
         count = new_files.count()
         if count == 0:
             return 0
-        # One row per capture file: a bounded table.
-        batch = capture.join(F.broadcast(new_files), "file_name", "left_semi")
+        # One row per new capture file; the planner broadcasts it when its size allows.
+        batch = capture.join(new_files, "file_name", "left_semi")
         tweets = ingest_tweets_extended(batch, keep=["line_id", "file_name"])
         (tweets.repartition("file_name").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
