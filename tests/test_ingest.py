@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import ingest
 from chirpflow.sources.capture import read_capture, scan_lines
-from tests.reference_parse import classify
+from tests.oracle_parse import classify
 
 BASE = '{"id":1,"text":"t","lang":"en","timestamp_ms":"5","user":{"id":7,"name":"n"}}'
 RT = ',"retweeted_status":{"id":101,"user":{"id":1,"followers_count":250}}}'

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from chirpflow.operators import ingest
-from tests.reference_parse import classify
+from tests.oracle_parse import classify
 
 # Made-up values of every JSON type a tweet field might carry in a dirty capture.
 _SCALARS = st.one_of(

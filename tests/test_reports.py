@@ -10,7 +10,7 @@ import pytest
 from chirpflow.functions.cards import EXTENDED_CARD_FORMAT
 from chirpflow.plans import jobs
 from chirpflow.sources.capture import read_capture
-from tests.reference_parse import classify
+from tests.oracle_parse import classify
 
 
 def _fmt(v):
