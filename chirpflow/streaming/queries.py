@@ -53,8 +53,7 @@ def windowed_retweet_counts_query(spark, data_dir):
 def late_arrivals_query(spark, data_dir):
     out, checkpoint = _paths(spark, "stream-late")
     cs.late_arrivals(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out, checkpoint)
-    return spark.read.parquet(out).select("line_id", "tweet_id", "timestamp_ms",
-                                          "received_at", "window_start")
+    return cs.read_late_arrivals(spark, out)
 
 
 def dedup_stream_query(spark, data_dir):
