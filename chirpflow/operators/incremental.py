@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators.ingest import ingest_tweets_extended, rejected_lines
-from chirpflow.schema import EXTENDED_COLUMNS
+from chirpflow.schema import EXTENDED_COLUMNS, EXTENDED_DDL
 from chirpflow.sinks.cards import stage_table
 from chirpflow.sinks.fs import path_exists
 
@@ -63,7 +63,8 @@ class IncrementalIngest:
 
     def table(self) -> DataFrame:
         """The tweet table: every accepted line of every done file, once."""
+        schema = "line_id BIGINT, " + EXTENDED_DDL + ", file_name STRING"
         if not path_exists(self.spark, self.tweets_path):
-            return self.spark.createDataFrame([], "line_id bigint").select(
-                "line_id", *[F.lit(None).alias(c) for c in EXTENDED_COLUMNS])
-        return self.spark.read.parquet(self.tweets_path).select("line_id", *EXTENDED_COLUMNS)
+            return self.spark.createDataFrame([], schema).select("line_id", *EXTENDED_COLUMNS)
+        return (self.spark.read.schema(schema).parquet(self.tweets_path)
+                .select("line_id", *EXTENDED_COLUMNS))

@@ -19,6 +19,7 @@ from chirpflow.operators import (deletions, graph, langid, profiles, ranking, re
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.cards import (CARD_BOUNDARY, append_compact_cards, export_cards, export_per_user,
                                    read_cards, write_run_summary)
+from chirpflow.sinks.fs import glob_paths
 from chirpflow.sources.archive import flatten_records, read_tweet_records
 from chirpflow.sources.tables import read_account_snapshots, read_status_deletions
 
@@ -169,6 +170,8 @@ def export_per_user_query(spark, data_dir):
 def _per_user_back(spark: SparkSession, folder: str) -> DataFrame:
     """Cards of the per-author folders with user_id from the folder name and pos from
     the order within the author's file."""
+    if not glob_paths(spark, os.path.join(folder, "user_id=*")):
+        return spark.createDataFrame([], "user_id BIGINT, pos BIGINT, card STRING")
     files = spark.read.text(folder, wholetext=True)
     cards = files.select("user_id", F.posexplode(F.split("value", CARD_BOUNDARY)).alias("i", "card"))
     w = Window.partitionBy("user_id").orderBy("i")
