@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.sinks.cards import stage_table
@@ -87,8 +87,7 @@ def train_language_model(labelled: DataFrame) -> DataFrame:
 
 
 def _whole():
-    from pyspark.sql import Window
-    # One row per language: a bounded frame.
+    # Used over one row per language only: a bounded frame.
     return Window.partitionBy()
 
 

@@ -91,4 +91,4 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 
 
 __all__ = ["export_cards", "append_compact_cards", "export_per_user", "write_run_summary",
-           "read_cards", "stage_table", "extended_card"]
+           "read_cards", "stage_table", "CARD_BOUNDARY", "COMPACT_BOUNDARY"]
