@@ -7,6 +7,8 @@ import datetime
 import os
 
 import duckdb
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,16 @@ def test_matches_sql(spark, folder, name):
     path, con = folder
     query, sql = SQL_CASES[name]
     assert _bag(query(spark, path).collect()) == _bag(con.execute(sql).fetchall())
+
+
+@settings(max_examples=6, deadline=None, phases=[Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=0, max_value=6), min_size=0, max_size=400),
+       st.integers(min_value=1, max_value=9))
+def test_global_rank_matches_sort(spark, counts, partitions):
+    rows = [(i * 7 + 3, c) for i, c in enumerate(counts)]
+    df = spark.createDataFrame(rows, "user_id bigint, retweet_count bigint")
+    ranked = ranking.global_rank(df, ranking.user_order(), "user_rank", num_partitions=partitions)
+    got = sorted((r.user_rank, r.user_id) for r in ranked.collect())
+    expected = sorted(rows, key=lambda x: (-x[1], x[0]))
+    assert got == [(i + 1, u) for i, (u, _) in enumerate(expected)]
