@@ -33,6 +33,10 @@ def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "tweet_lines", CAPTURE_DDL))
 
 
+# Split-offset tables up to this many rows are broadcast (one row per input split).
+MAX_BROADCAST_SPLITS = 500_000
+
+
 def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """JSON-lines text files as capture rows, numbered in capture order.
 
@@ -61,7 +65,11 @@ def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "file_name", "_block", "_first_row",
         F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_first_id"))
     file_start = F.min("_first_id").over(Window.partitionBy("file_name"))
-    offsets = offsets.withColumn("_file_first_id", file_start)
+    offsets = stage_table(offsets.withColumn("_file_first_id", file_start), "capture-splits")
+    # Up to MAX_BROADCAST_SPLITS rows (about 100 bytes each) the offsets are broadcast,
+    # so the lines are numbered without a shuffle; beyond that, a shuffle join.
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     line_id = F.col("_first_id") + F.col("_row") - F.col("_first_row")
     return lines.join(offsets, ["file_name", "_block"]).select(
         line_id.alias("line_id"),
