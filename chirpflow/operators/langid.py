@@ -22,6 +22,8 @@ LANGUAGES = ["es", "en", "fr", "ca", "pt", "it", "de"]
 # letters such as accented ones.
 NGRAM_SIZES = (2, 3)
 BUCKETS = 1 << 17
+# Bucket id outside the hash range, joined by every text and every language.
+MARKER = -1
 SMOOTHING = 0.05
 
 
@@ -79,11 +81,16 @@ def train_language_model(labelled: DataFrame) -> DataFrame:
                         (F.log(F.col("docs")) - F.log(all_docs)).alias("prior"),
                         F.log(F.lit(SMOOTHING) / denominator).alias("unseen"),
                         denominator.alias("denominator")))
-    return (counts.join(F.broadcast(per_lang), "lang")
+    seen = (counts.join(F.broadcast(per_lang), "lang")
             .select("bucket", "lang",
                     (F.log((F.col("n") + F.lit(SMOOTHING)) / F.col("denominator"))
                      - F.col("unseen")).alias("weight"),
                     "prior", "unseen"))
+    # One zero-weight row per language under MARKER, so that every text is scored for
+    # every language, including languages that share no n-gram with it.
+    marker = per_lang.select(F.lit(MARKER).alias("bucket"), "lang",
+                             F.lit(0.0).alias("weight"), "prior", "unseen")
+    return seen.unionByName(marker)
 
 
 def _whole():
@@ -95,18 +102,21 @@ def predict_language(texts: DataFrame, model: DataFrame, key: str = "tweet_id")
     """(key, predicted): the most probable language of each text.
 
     The model is bounded by construction and broadcast. A text's score per language is
-    prior + (number of its n-grams) x unseen + the sum of weights of its seen n-grams.
+    prior + (number of its n-grams) x unseen + the sum of weights of its seen n-grams;
+    a text without n-grams gets the language with the highest prior.
     """
     grams = (explode_grams(texts, [key])
              .groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("tf")))
     length = grams.groupBy(key).agg(F.sum("tf").alias("len"))
+    markers = texts.select(key, F.lit(MARKER).alias("bucket"), F.lit(0).cast("bigint").alias("tf"))
+    grams = grams.unionByName(markers)
     scored = (grams.join(F.broadcast(model), "bucket")
               .groupBy(key, "lang", "prior", "unseen")
               .agg(F.sum(F.col("tf") * F.col("weight")).alias("seen")))
-    totals = (scored.join(length, key)
+    totals = (scored.join(length, key, "left")
               .select(key, "lang",
-                      (F.col("prior") + F.col("len") * F.col("unseen") + F.col("seen"))
-                      .alias("score")))
+                      (F.col("prior") + F.coalesce(F.col("len"), F.lit(0)) * F.col("unseen")
+                       + F.col("seen")).alias("score")))
     return totals.groupBy(key).agg(F.max_by("lang", "score").alias("predicted"))
 
 
@@ -124,12 +134,7 @@ def detect_language(tweets: DataFrame, holdout_mod: int = 10) -> DataFrame:
     test = labelled.where(held).groupBy("tweet_id").agg(
         F.first("lang").alias("lang"), F.first("text").alias("text"))
     predicted = predict_language(test, model)
-    # A text without any letters gets the most frequent training language (one value).
-    majority = (labelled.where(~held).groupBy("lang").count()
-                .orderBy(F.col("count").desc(), "lang").limit(1).collect())
-    fallback = F.lit(majority[0]["lang"] if majority else LANGUAGES[0])
-    return (test.join(predicted, "tweet_id", "left")
-            .select("tweet_id", "lang", F.coalesce("predicted", fallback).alias("predicted")))
+    return test.join(predicted, "tweet_id").select("tweet_id", "lang", "predicted")
 
 
 def accuracy(predictions: DataFrame) -> float:
