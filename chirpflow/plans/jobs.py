@@ -11,7 +11,9 @@ Command line::
     python -m chirpflow.plans.jobs top-tweets-of-top-users INPUT OUTPUT [K N]
     python -m chirpflow.plans.jobs export-all-languages INPUT OUTPUT_FOLDER
 
-INPUT is a capture table (``*.parquet``) or JSON-lines text files.
+INPUT is a capture table (``*.parquet``) or JSON-lines text files. With ``--strict``
+before the command, a malformed line or unusable value stops the job instead of being
+skipped (blank lines and objects missing a key are still skipped).
 """
 
 from __future__ import annotations
@@ -41,14 +43,14 @@ class ExportSummary:
 
 
 def language_export(spark: SparkSession, capture: DataFrame, folder: str, lang: str = "es",
-                    summary_path: str | None = None) -> ExportSummary:
+                    summary_path: str | None = None, on_error: str = "drop") -> ExportSummary:
     """Write the cards of one language under ``<folder>/<lang>`` and record a run summary.
 
     One pass over the capture: parse, filter, render and write in a single job; the
     tweet count is observed on the write. Fails if ``<folder>/<lang>`` exists.
     """
     started = time.perf_counter_ns()
-    tweets = filter_language(ingest_tweets(capture), lang)
+    tweets = filter_language(ingest_tweets(capture, on_error=on_error), lang)
     _, observation = export_cards(tweets, folder, lang)
     elapsed = time.perf_counter_ns() - started
     count = int(observation.get.get("tweet_count", 0))
@@ -64,13 +66,13 @@ def _card_report(report: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def most_retweeted_report(capture: DataFrame, k: int = 10, n: int = 10,
-                          stage: bool = True) -> DataFrame:
+                          stage: bool = True, on_error: str = "drop") -> DataFrame:
     """Report as coded, from a capture: top ``k`` authors, first ``n`` retweeted tweets
     each in capture order, as ten-field cards.
 
     Columns: user_rank, pos, user_id, tweet_id, card.
     """
-    tweets = ingest_tweets_extended(capture)
+    tweets = ingest_tweets_extended(capture, on_error=on_error)
     if stage:
         tweets = stage_table(tweets, "parsed-capture")
     report = report_first_retweeted(tweets, k, n, order_by=[F.col("line_id").asc()])
@@ -78,13 +80,13 @@ def most_retweeted_report(capture: DataFrame, k: int = 10, n: int = 10,
 
 
 def top_tweets_of_top_users(capture: DataFrame, k: int = 10, n: int = 10,
-                            stage: bool = True) -> DataFrame:
+                            stage: bool = True, on_error: str = "drop") -> DataFrame:
     """Report as described, from a capture: each top author's ``n`` most retweeted
     tweets present in the capture (ties by tweet id, then capture order), as cards.
 
     Columns: user_rank, pos, user_id, tweet_id, retweet_count, card.
     """
-    tweets = ingest_tweets_extended(capture)
+    tweets = ingest_tweets_extended(capture, on_error=on_error)
     if stage:
         tweets = stage_table(tweets, "parsed-capture")
     report = report_top_retweeted(tweets, k, n, tie_break=[F.col("line_id").asc()])
@@ -114,20 +116,26 @@ def export_all_languages(capture: DataFrame, folder: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> int:
+    if not argv:
+        print(__doc__)
+        return 2
+    on_error = "drop"
+    if argv[0] == "--strict":
+        on_error, argv = "fail", argv[1:]
     if not argv:
         print(__doc__)
         return 2
     spark = build_session()
     with staging_scope(spark):
-        return _run(spark, argv[0], argv[1:])
+        return _run(spark, argv[0], argv[1:], on_error)
 
 
-def _run(spark: SparkSession, command: str, args: list[str]) -> int:
+def _run(spark: SparkSession, command: str, args: list[str], on_error: str) -> int:
     if command == "language-export":
         lang, folder, source = args[:3]
         summary_path = args[3] if len(args) > 3 else os.path.join(folder, f"_summary_{lang}")
         summary = language_export(spark, read_capture_any(spark, source), folder, lang,
-                                  summary_path)
+                                  summary_path, on_error)
         print(f"Language: {summary.lang}\nTotal number of tweets: {summary.tweet_count}\n"
               f"Total running time in nanoseconds: {summary.elapsed_ns} ns")
     elif command in ("most-retweeted", "top-tweets-of-top-users"):
@@ -135,7 +143,7 @@ def _run(spark: SparkSession, command: str, args: list[str]) -> int:
         k, n = (int(args[2]), int(args[3])) if len(args) > 3 else (10, 10)
         build = most_retweeted_report if command == "most-retweeted" else top_tweets_of_top_users
         started = time.perf_counter()
-        write_report(build(read_capture_any(spark, source), k, n), output)
+        write_report(build(read_capture_any(spark, source), k, n, on_error=on_error), output)
         print(f"elapsed: {int((time.perf_counter() - started) * 1000)} ms")
     elif command == "export-all-languages":
         source, folder = args[:2]
