@@ -17,13 +17,14 @@ from chirpflow.sources.tables import read_table
 def spread(lines: DataFrame) -> DataFrame:
     """Spread raw lines over the cluster's cores when the scan is too coarse.
 
-    Parsing JSON is CPU-bound. A capture of many files scans into at least as many
-    splits as there are cores and is left alone; a capture landed as one large file
+    Parsing JSON is CPU-bound. A capture that scans into at least half as many splits
+    as there are cores is left alone: dealing its lines out again would shuffle all of
+    the raw text to gain at most a factor of two. A capture landed as one large file
     (one Parquet row group) would otherwise be parsed by a single task, so its lines
     are dealt round-robin to every core first.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if 2 * lines.rdd.getNumPartitions() >= cores:
         return lines
     return lines.repartition(cores)
 
