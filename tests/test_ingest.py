@@ -104,9 +104,15 @@ def test_against_python_oracle(spark, data_root, folder):
     got_reasons = {r["line_id"]: r["reason"] for r in ingest.rejected_lines(capture).collect()}
     assert got_rows == expected_rows
     assert got_reasons == expected_reasons
-    report = {r["outcome"]: r["line_count"] for r in ingest.ingest_quality_report(capture).collect()}
-    assert sum(report.values()) == len(lines)
-    assert report.get("accepted", 0) == len(expected_rows)
+    outcome = {r["line_id"]: expected_reasons.get(r["line_id"], "accepted") for r in lines}
+    expected_report = {}
+    for r in lines:
+        count, values = expected_report.get(outcome[r["line_id"]], (0, set()))
+        values.add(r["value"])
+        expected_report[outcome[r["line_id"]]] = (count + 1, values)
+    report = {r["outcome"]: (r["line_count"], r["distinct_values"])
+              for r in ingest.ingest_quality_report(capture).collect()}
+    assert report == {k: (c, len(v)) for k, (c, v) in expected_report.items()}
 
 
 def test_one_parse_per_line(spark, small_dir):
