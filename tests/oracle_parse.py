@@ -79,3 +79,10 @@ def classify(value: str):
     if rid is None or followers is None:
         return "bad_retweet", row
     return None, row + [True, _integer(rs["id"]), rid, followers]
+
+
+def is_complete_object(value: str) -> bool:
+    """True when the line is one JSON object holding all five required keys."""
+    obj = _decode(value)
+    return isinstance(obj, dict) and all(
+        k in obj for k in ("id", "text", "user", "lang", "timestamp_ms"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import ingest
 from chirpflow.sources.capture import read_capture, scan_lines
-from tests.oracle_parse import classify
+from tests.oracle_parse import classify, is_complete_object
 
 BASE = '{"id":1,"text":"t","lang":"en","timestamp_ms":"5","user":{"id":7,"name":"n"}}'
 RT = ',"retweeted_status":{"id":101,"user":{"id":1,"followers_count":250}}}'
@@ -113,6 +113,8 @@ def test_against_python_oracle(spark, data_root, folder):
     report = {r["outcome"]: (r["line_count"], r["distinct_values"])
               for r in ingest.ingest_quality_report(capture).collect()}
     assert report == {k: (c, len(v)) for k, (c, v) in expected_report.items()}
+    complete = {r["line_id"] for r in ingest.drop_incomplete(capture).collect()}
+    assert complete == {r["line_id"] for r in lines if is_complete_object(r["value"])}
 
 
 def test_one_parse_per_line(spark, small_dir):
