@@ -113,6 +113,8 @@ def test_against_python_oracle(spark, data_root, folder):
     report = {r["outcome"]: (r["line_count"], r["distinct_values"])
               for r in ingest.ingest_quality_report(capture).collect()}
     assert report == {k: (c, len(v)) for k, (c, v) in expected_report.items()}
+    strict = {r["line_id"] for r in ingest.strict_ingest_check(capture).collect()}
+    assert strict == {i for i, why in expected_reasons.items() if why not in ("blank", "missing_key")}
     complete = {r["line_id"] for r in ingest.drop_incomplete(capture).collect()}
     assert complete == {r["line_id"] for r in lines if is_complete_object(r["value"])}
 
