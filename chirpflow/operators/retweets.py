@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.operators.tweets import filter_retweets
-from chirpflow.sources.archive import FLAT_TWEETS_CTE
+from chirpflow.sources.archive import FLAT_TWEETS_CTE, is_tweet_record
 
 
 def retweets_per_user(tweets: DataFrame) -> DataFrame:
@@ -197,3 +197,37 @@ SELECT r.retweeted_tweet_id AS tweet_id,
        count(*) AS retweet_count
 FROM retweets r JOIN posted p ON p.tweet_id = r.retweeted_tweet_id
 GROUP BY 1, 2"""
+
+
+def retweet_reach(records: DataFrame) -> DataFrame:
+    """Audience of each retweeted tweet, from the nested archive.
+
+    Per retweeted tweet id: ``retweeters``, the distinct known users (not 0) who
+    retweeted it, and ``reach``, the sum of their follower counts, each user's count
+    being the largest seen in their retweets of that tweet (0 when never given). Follower
+    counts of retweeting users are not in the flat table, so the archive is read with
+    the same completeness rules. Reduced per (tweet, user) first, then per tweet; both
+    steps combine map-side, so the viral tweet is no single-task hot spot.
+    """
+    user = F.col("user")
+    known = user["id"].isNotNull() & user["name"].isNotNull() & (user["id"] != 0)
+    rows = (records.where(is_tweet_record() & F.col("retweeted_status").isNotNull() & known)
+            .select(F.col("retweeted_status.id").alias("tweet_id"),
+                    user["id"].alias("user_id"), user["followers_count"].alias("followers")))
+    per_user = rows.groupBy("tweet_id", "user_id").agg(F.max("followers").alias("followers"))
+    return per_user.groupBy("tweet_id").agg(
+        F.count(F.lit(1)).alias("retweeters"),
+        F.sum(F.coalesce("followers", F.lit(0))).cast("bigint").alias("reach"))
+
+
+RETWEET_REACH_SQL = """
+WITH rows AS (
+  SELECT retweeted_status.id AS tweet_id, "user".id AS user_id, "user".followers_count AS followers
+  FROM tweet_records
+  WHERE id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL AND timestamp_ms IS NOT NULL
+    AND "user" IS NOT NULL AND retweeted_status IS NOT NULL AND retweeted_status.id IS NOT NULL
+    AND (retweeted_status."user".id IS NULL OR retweeted_status."user".followers_count IS NOT NULL)
+    AND "user".id IS NOT NULL AND "user".name IS NOT NULL AND "user".id <> 0
+), per_user AS (SELECT tweet_id, user_id, max(followers) AS followers FROM rows GROUP BY 1, 2)
+SELECT tweet_id, count(*) AS retweeters, CAST(sum(coalesce(followers, 0)) AS BIGINT) AS reach
+FROM per_user GROUP BY 1"""

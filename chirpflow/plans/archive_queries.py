@@ -91,6 +91,10 @@ def retweet_cascades_query(spark, data_dir):
     return retweets.retweet_cascades(archive_tweets(spark, data_dir))
 
 
+def retweet_reach_query(spark, data_dir):
+    return retweets.retweet_reach(read_tweet_records(spark, data_dir))
+
+
 def latest_retweeted_followers_query(spark, data_dir):
     return retweets.latest_retweeted_followers(archive_tweets(spark, data_dir))
 

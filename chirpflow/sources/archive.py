@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.schema import EXTENDED_COLUMNS, RECORDS_DDL
@@ -14,6 +14,17 @@ def read_tweet_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweet_records", RECORDS_DDL)
 
 
+def is_tweet_record() -> Column:
+    """The completeness test of an archive record (see :func:`flatten_records`)."""
+    rs = F.col("retweeted_status")
+    return (
+        F.col("id").isNotNull() & F.col("text").isNotNull() & F.col("lang").isNotNull()
+        & F.col("timestamp_ms").isNotNull() & F.col("user").isNotNull()
+        & (rs.isNull() | (rs["id"].isNotNull()
+                          & (rs["user"]["id"].isNull() | rs["user"]["followers_count"].isNotNull())))
+    )
+
+
 def flatten_records(records: DataFrame) -> DataFrame:
     """Flat tweets of the archive, incomplete records dropped.
 
@@ -25,12 +36,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     rs = F.col("retweeted_status")
     rs_user_id = rs["user"]["id"]
     is_retweet = rs.isNotNull()
-    complete = (
-        F.col("id").isNotNull() & F.col("text").isNotNull() & F.col("lang").isNotNull()
-        & F.col("timestamp_ms").isNotNull() & F.col("user").isNotNull()
-        & (~is_retweet | (rs["id"].isNotNull()
-                          & (rs_user_id.isNull() | rs["user"]["followers_count"].isNotNull())))
-    )
+    complete = is_tweet_record()
     known_author = F.col("user.id").isNotNull() & F.col("user.name").isNotNull()
     return records.where(complete).select(
         F.col("id").alias("tweet_id"),

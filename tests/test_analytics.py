@@ -98,6 +98,7 @@ SQL_CASES = {
     "user_activity": (aq.user_activity_query, retweets.USER_ACTIVITY_SQL),
     "retweet_delay": (aq.retweet_delay_query, retweets.RETWEET_DELAY_SQL),
     "retweet_cascades": (aq.retweet_cascades_query, retweets.RETWEET_CASCADES_SQL),
+    "retweet_reach": (aq.retweet_reach_query, retweets.RETWEET_REACH_SQL),
     "latest_retweeted_followers": (aq.latest_retweeted_followers_query, retweets.LATEST_RETWEETED_FOLLOWERS_SQL),
     "retweet_edges": (aq.retweet_edges_query, retweets.RETWEET_EDGES_SQL),
     "rank_users": (aq.rank_users_query, ranking.RANK_USERS_SQL),

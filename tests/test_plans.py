@@ -15,7 +15,7 @@ PLANNED = [
     aq.tweets_per_language_query, aq.hourly_volume_query, aq.retweets_per_user_query,
     aq.retweets_per_tweet_query, aq.retweeted_ids_query, aq.users_with_many_retweeted_query,
     aq.distinct_retweeters_per_user_query, aq.missing_originals_query, aq.user_activity_query,
-    aq.retweet_delay_query, aq.retweet_cascades_query, aq.latest_retweeted_followers_query,
+    aq.retweet_delay_query, aq.retweet_cascades_query, aq.retweet_reach_query, aq.latest_retweeted_followers_query,
     aq.retweet_edges_query, aq.top_users_query, aq.top_tweets_query,
     aq.top_users_per_language_query, aq.tweets_by_top_users_query, aq.retweeted_tweets_query,
     aq.first_n_per_user_query, aq.report_first_retweeted_query, aq.report_top_retweeted_query,
