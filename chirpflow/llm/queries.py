@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.common import read_corpus
 from chirpflow.llm.exact_dedup import exact_duplicates
+from chirpflow.llm.html_text import main_text
 from chirpflow.llm.packing import pack_along_curve
+from chirpflow.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def exact_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +28,18 @@ def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_along_curve(read_corpus(spark, data_dir), vocabulary)
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from training."""
+    docs = read_corpus(spark, data_dir)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        toxicity_score(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    return main_text(read_corpus(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
