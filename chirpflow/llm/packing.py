@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ HASH_BINS = 1024
 DIMENSIONS = 3
 BITS = 16
 # Words whose ids a Python worker remembers; the tokenizer treats words one by one.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 SHORTEST_TAIL = 64
 
 PIECES_DDL = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
@@ -40,10 +41,10 @@ def _projection() -> np.ndarray:
 
 def text_position(text: str | None) -> np.ndarray:
     """A text's place in the unit cube, from the projected counts of its byte trigrams."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint16)
     if len(data) < 3:
         return np.full(DIMENSIONS, 0.5)
-    codes = (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) % HASH_BINS
+    codes = (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) & (HASH_BINS - 1)
     counts = np.bincount(codes, minlength=HASH_BINS).astype(float)
     counts -= counts.mean()
     place = counts @ _projection() / max(np.sqrt(counts @ counts), 1e-9)
@@ -91,34 +92,44 @@ def curve_key(texts: pd.Series) -> pd.Series:
     return pd.Series(hilbert_key((places * ((1 << BITS) - 1)).astype(np.int64)))
 
 
+@functools.cache
+def _byte_letters() -> dict[int, str]:
+    """The letters by which byte-level vocabularies write bytes: visible Latin-1 characters
+    stand for themselves, all others follow from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that drops white space between words.
+    """Token ids of whole texts from a lower-case byte-level tokenizer that drops white space.
 
-    Such a tokenizer treats each word alone, so ids are looked up per word and only words
-    not met before are encoded. They are encoded together, parted by a special token.
+    Such a tokenizer treats each word alone, so ids are looked up per word. A new word of
+    letters, perhaps closed by a comma or full stop, goes straight to the merge rules; any
+    other takes the tokenizer's whole way.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._mark = "<|startoftext|>"
-        self._mark_id = self._tokenizer.token_to_id(self._mark)
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[str]) -> None:
-        plain = []
-        for word in words:
-            if "<|" in word or self._mark_id is None:
-                self._known[word] = self._encode(word).tobytes()
-            else:
-                plain.append(word)
-        if plain:
-            ids = self._encode(self._mark.join(plain))
-            for word, part in zip(plain, np.split(ids, np.flatnonzero(ids == self._mark_id))):
-                self._known[word] = part[part != self._mark_id].tobytes()
+        self._ends = {end: self._whole(end) for end in (",", ".")} | {"": b""}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        stem = word[:-1] if word[-1] in ",." else word
+        low = stem.lower()
+        if not low.isalpha() or "Σ" in stem or not unicodedata.is_normalized("NFC", stem):
+            return self._whole(word)
+        ids = self._known.get(low)
+        if ids is None:
+            if not low.isascii():
+                low = low.encode().decode("latin-1").translate(_byte_letters())
+            ids = np.array([t.id for t in self._merge(low)], "<u4").tobytes()
+        return ids + self._ends[word[len(stem):]]
 
     def ids(self, text: str) -> np.ndarray:
         # str.split also breaks at four control characters that the tokenizer keeps.
@@ -126,9 +137,8 @@ class WordTokenizer:
                  else text.split())
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        new = set(words).difference(self._known)
-        if new:
-            self._learn(new)
+        for word in set(words).difference(self._known):
+            self._known[word] = self._learn(word)
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
 
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.common import read_corpus
 from chirpflow.llm.exact_dedup import exact_duplicates
+from chirpflow.llm.fingerprint import compare_with_neighbours
 from chirpflow.llm.html_text import main_text
+from chirpflow.llm.mixing import mix_sources
 from chirpflow.llm.packing import pack_along_curve
 from chirpflow.llm.toxicity import fit_toxicity, toxicity_score
+from chirpflow.llm.warc import payload_digest, read_archive, write_archive
+from chirpflow.session import fresh_dir
 
 
 def exact_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +47,26 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     return main_text(read_corpus(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fingerprint_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited version and its neighbour."""
+    compared = compare_with_neighbours(read_corpus(spark, data_dir))
+    return compared.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+                           "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a document in a mixture of sources with tempered weights."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "source", "text")
+    return mix_sources(docs).select("row.doc_id", "row.source", "weight", "pass", "place")
+
+
+def warc_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back, with the size and digest of each payload."""
+    folder = fresh_dir(spark, "archive")
+    write_archive(read_corpus(spark, data_dir, "pages"), folder)
+    return read_archive(spark, folder).select(
+        "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(payload_digest(F.col("payload")), "payload_digest").alias("payload_digest"),
+        "record_type", "refers_to")

@@ -55,7 +55,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Weights fall with the stretch and are scaled so that every word has length about one.
     """
     codes = [letter_codes(w) for w in words]
-    sizes = np.array([len(c) for c in codes])
+    sizes = np.array([len(c) for c in codes], np.int64)
     chars = np.array(list(itertools.chain.from_iterable(codes)), np.int64)
     owner = np.repeat(np.arange(len(words)), sizes)
     found = []

@@ -16,7 +16,7 @@ def vocabulary():
 
 
 ODD_TEXTS = ["", None, "one", "Don't STOP,now 123 ½ ﬁ é é ́x", "a\x1cb\x85c　d\xa0e",
-             "x<|endoftext|>y <|startoftext|> z<|", "word " * 9000, "日本語 текст 🙂🙂", "ΑΣ ΣΑΣ İ"]
+             "x<|endoftext|>y <|startoftext|> z<|", "word " * 9000, "日本語 текст 🙂🙂", "ΑΣ ΣΑΣ İ Éa, é. ßtraße. , ., a.. DŽ ªº ĿL ŉ ǅ"]
 
 
 def test_word_by_word_ids_equal_whole_text_ids(vocabulary):
