@@ -61,17 +61,19 @@ class _Iterate:
         return self.spark.read.parquet(path), (observation.get if figures else {})
 
 
-def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                     max_iter: int = 200) -> DataFrame:
+def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """PageRank of users over retweet weights; scores sum to 1.
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N), with D the score held by
-    nodes without out-edges. Iterates until the L1 change is below ``tol``.
+    nodes without out-edges. Iterates until the L1 change is below ``tol``, or no longer
+    falls because doubles hold no smaller one. An empty graph gives an empty table.
     """
     spark = tweets.sparkSession
     shared_dir(spark)
     nodes = stage_table(graph_nodes(tweets), "pagerank-nodes")
     n = nodes.count()
+    if not n:
+        return nodes.select("user_id", F.lit(0.0).alias("score"))
     edges = weighted_edges(tweets)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = stage_table(edges.join(out_weight, "src")
@@ -86,7 +88,8 @@ def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-9
                 F.lit(1.0 / n).alias("score")),
         dangling_score.alias("dangling"))
     dangling = figures.get("dangling") or 0.0
-    for _ in range(max_iter):
+    change, least, stalled = 1.0, 1.0, 0
+    while change >= tol and stalled < 5:
         # Contributions along edges and each node's own row meet in one aggregation.
         inflow = (transitions.join(ranks.select(F.col("user_id").alias("src"), "score"), "src")
                   .select(F.col("dst").alias("user_id"), (F.col("score") * F.col("p")).alias("inflow"),
@@ -106,54 +109,60 @@ def retweet_pagerank(tweets: DataFrame, damping: float = 0.85, tol: float = 1e-9
             dangling_score.alias("dangling"))
         ranks = updated.drop("previous")
         dangling = figures.get("dangling") or 0.0
-        if (figures.get("change") or 0.0) < tol:
-            break
+        change = figures.get("change") or 0.0
+        stalled = stalled + 1 if change >= least else 0
+        least = min(least, change)
     return ranks.select("user_id", "score")
 
 
-def undirected_edges(tweets: DataFrame) -> DataFrame:
-    """(src, dst) in both directions for every retweet between two different known users."""
-    pairs = (filter_retweets(tweets)
-             .where((F.col("user_id") != 0) & F.col("retweeted_user_id").isNotNull()
-                    & (F.col("user_id") != F.col("retweeted_user_id")))
-             .select(F.col("user_id").alias("a"), F.col("retweeted_user_id").alias("b")))
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    return both.distinct()
+def retweet_pairs(tweets: DataFrame) -> DataFrame:
+    """(a, b) for every retweet between two different known users."""
+    return (filter_retweets(tweets)
+            .where((F.col("user_id") != 0) & F.col("retweeted_user_id").isNotNull()
+                   & (F.col("user_id") != F.col("retweeted_user_id")))
+            .select(F.col("user_id").alias("a"), F.col("retweeted_user_id").alias("b")))
 
 
-def retweet_components(tweets: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Connected components of the undirected retweet graph.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of an edge list; the component is its smallest node.
 
-    Min-label propagation with pointer jumping: each step a node takes the smallest
-    label among itself and its neighbours, then the label of that label. Labels stay
-    node ids of the same component and only decrease, so the fixed point labels every
-    node with the smallest id of its component.
+    Takes the first two columns as the ends of undirected edges. Alternates two steps until
+    the edges stop changing: every node passes its smallest neighbour to its larger
+    neighbours, then to its smaller ones. Rounds grow with the logarithm of the graph, so
+    long chains need few, and a hub is reduced map-side before its edges are shuffled.
     """
-    spark = tweets.sparkSession
-    shared_dir(spark)
-    edges = stage_table(undirected_edges(tweets), "components-edges")
-    nodes = stage_table(graph_nodes(tweets), "components-nodes")
-    state = _Iterate(spark, "components")
-    labels, _ = state.advance(nodes.select("user_id", F.col("user_id").alias("label")))
-    for _ in range(max_iter):
-        sources = labels.select(F.col("user_id").alias("src"), "label")
-        neighbour_min = (edges.join(sources, "src")
-                         .groupBy(F.col("dst").alias("user_id"))
-                         .agg(F.min("label").alias("nmin")))
-        hop = (labels.join(neighbour_min, "user_id", "left")
-               .select("user_id", F.least("label", F.coalesce("nmin", "label")).alias("label"),
-                       F.col("label").alias("previous")))
-        jumped = (hop.join(hop.select(F.col("user_id").alias("label"),
-                                      F.col("label").alias("label_of_label")), "label", "left")
-                  .select("user_id",
-                          F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
-                          "previous"))
-        jumped, figures = state.advance(
-            jumped, F.count_if(F.col("label") != F.col("previous")).alias("changed"))
-        labels = jumped.drop("previous")
-        if not figures.get("changed"):
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    state = _Iterate(edges.sparkSession, "components")
+    figures = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("mark"))
+    # u is always the larger end.
+    current, before = state.advance(
+        edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
+        *figures)
+    while before.get("n"):
+        both = current.union(current.select("v", "u"))
+        low = both.groupBy("u").agg(F.min("v").alias("low"))
+        passed = (both.join(low, "u").where("v > u")
+                  .select(F.col("v").alias("u"), F.least("low", "u").alias("v")))
+        current, _ = state.advance(passed.distinct(), *figures)
+        low = current.groupBy("u").agg(F.min("v").alias("low"))
+        passed = current.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        current, after = state.advance(
+            passed.union(low.select("u", F.col("low").alias("v"))).distinct(), *figures)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("user_id", F.col("label").alias("component_id"), "component_size"))
+        before = after
+    roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def retweet_components(tweets: DataFrame) -> DataFrame:
+    """Connected components of the undirected retweet graph, with their sizes.
+
+    The component of a user is the smallest user id in it.
+    """
+    found = connected_components(retweet_pairs(tweets))
+    labels = stage_table(
+        graph_nodes(tweets).join(found.withColumnRenamed("node", "user_id"), "user_id", "left")
+        .select("user_id", F.coalesce("component", "user_id").alias("component_id")), "components")
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("user_id", "component_id", "component_size")
