@@ -12,6 +12,7 @@ from chirpflow.llm.exact_dedup import exact_duplicates
 from chirpflow.llm.fingerprint import compare_with_neighbours
 from chirpflow.llm.html_text import main_text
 from chirpflow.llm.mixing import mix_sources
+from chirpflow.llm.near_dedup import near_duplicates
 from chirpflow.llm.packing import pack_along_curve
 from chirpflow.llm.toxicity import fit_toxicity, toxicity_score
 from chirpflow.llm.warc import payload_digest, read_archive, write_archive
@@ -70,3 +71,8 @@ def warc_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(payload_digest(F.col("payload")), "payload_digest").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def near_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, at a shingle overlap of 0.8 or more."""
+    return near_duplicates(read_corpus(spark, data_dir))
