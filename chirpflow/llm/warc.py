@@ -81,7 +81,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         field("WARC-Record-ID", F.when(first, F.col("id")).otherwise(
             F.expr("concat('<urn:uuid:', uuid(), '>')"))),
         field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        field("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")),
+        field("WARC-Target-URI", F.regexp_replace(
+            F.regexp_replace("url", r"\s", "%20"), "WARC/", "WARC%2F")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first),
         field("Payload-Length", F.octet_length("body"), first),
         field("Page-ID", F.col("page_id"), first),
@@ -132,7 +133,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     has no payload; neither has a response with a missing segment, a wrong total length
     or broken framing.
     """
-    lines = (spark.read.option("lineSep", RECORD_END + VERSION).schema("value string").text(path)
+    lines = (spark.read.option("lineSep", VERSION).schema("value string").text(path)
+             .where("value != ''")  # what stands before a file's first record
              .withColumn("head", F.substring_index("value", RECORD_END, 1)))
 
     def field(name: str, kind: str = "string") -> Column:
