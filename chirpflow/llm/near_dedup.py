@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     nodes = staged(described.join(shared.select("node").distinct(), "node").groupBy("node")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                         F.first("sketch").alias("sketch")), "shared-sets")
-    texts = staged(source.join(nodes.select("node", "doc_id"), "doc_id").select("node", "text"),
+    # The shared sets grow with the corpus, so they are never sent whole to every task.
+    texts = staged(source.join(nodes.select("node", "doc_id").hint("merge"), "doc_id").select("node", "text"),
                    "shared-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
