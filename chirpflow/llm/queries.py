@@ -11,6 +11,7 @@ from chirpflow.llm.common import read_corpus
 from chirpflow.llm.exact_dedup import exact_duplicates
 from chirpflow.llm.fingerprint import compare_with_neighbours
 from chirpflow.llm.html_text import main_text
+from chirpflow.llm.line_dedup import drop_repeated_lines
 from chirpflow.llm.mixing import mix_sources
 from chirpflow.llm.near_dedup import near_duplicates
 from chirpflow.llm.packing import pack_along_curve
@@ -76,3 +77,9 @@ def warc_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document, at a shingle overlap of 0.8 or more."""
     return near_duplicates(read_corpus(spark, data_dir))
+
+
+def line_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines removed from every document as later copies, and the digest of what is left."""
+    return drop_repeated_lines(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))
