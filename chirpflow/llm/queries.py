@@ -15,6 +15,7 @@ from chirpflow.llm.line_dedup import drop_repeated_lines
 from chirpflow.llm.mixing import mix_sources
 from chirpflow.llm.near_dedup import near_duplicates
 from chirpflow.llm.packing import pack_along_curve
+from chirpflow.llm.repeated_text import drop_repeated_text
 from chirpflow.llm.toxicity import fit_toxicity, toxicity_score
 from chirpflow.llm.warc import payload_digest, read_archive, write_archive
 from chirpflow.session import fresh_dir
@@ -83,3 +84,9 @@ def line_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines removed from every document as later copies, and the digest of what is left."""
     return drop_repeated_lines(read_corpus(spark, data_dir)).select(
         "doc_id", "n_lines", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from every document because an earlier one holds them."""
+    return drop_repeated_text(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
