@@ -19,6 +19,8 @@ from chirpflow.schema import EXTENDED_COLUMNS, EXTENDED_DDL
 from chirpflow.sinks.cards import stage_table
 from chirpflow.sinks.fs import path_exists
 
+LINES_PER_FILE = 1_000_000
+
 
 class IncrementalIngest:
     """State and outputs of incremental ingestion under one root folder.
@@ -51,10 +53,12 @@ class IncrementalIngest:
         # One row per new capture file; the planner broadcasts it when its size allows.
         batch = capture.join(new_files, "file_name", "left_semi")
         tweets = ingest_tweets_extended(batch, keep=["line_id", "file_name"])
-        (tweets.repartition("file_name").write.mode("overwrite")
+        # A large capture file is written by several tasks, each with its own range of lines.
+        part = F.floor(F.col("line_id") / LINES_PER_FILE)
+        (tweets.repartition("file_name", part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(self.tweets_path))
-        (rejected_lines(batch).repartition("file_name").write.mode("overwrite")
+        (rejected_lines(batch).repartition("file_name", part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(self.quarantine_path))
         (new_files.withColumn("ingested_at", F.current_timestamp())

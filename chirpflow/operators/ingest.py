@@ -45,8 +45,8 @@ EXTENDED_LINE_SCHEMA = (
 SHAPE_SCHEMA = ("id VARIANT, text VARIANT, user VARIANT, lang VARIANT, "
                 "timestamp_ms VARIANT, _corrupt STRING")
 
-# Blank lines: empty, JSON white space only, or the JSON null.
-BLANK_LINE = r"^[ \t\r\n]*(null)?[ \t\r\n]*$"
+# Blank lines: empty, white space of any kind, or the JSON null.
+BLANK_LINE = r"(?U)^(\s*|[ \t\r\n]*null[ \t\r\n]*)\z"
 
 # Rejection reasons, in the order in which they are tested.
 REASONS = ["blank", "not_object", "missing_key", "bad_value", "bad_retweet"]
@@ -219,12 +219,14 @@ def ingest_quality_report(capture: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(capture: DataFrame) -> DataFrame:
-    """Lines that are JSON objects holding all five required keys, whatever their values."""
-    shape = F.from_json(F.col("value"), SHAPE_SCHEMA, JSON_OPTIONS)
-    parsed = capture.select("line_id", "value", F.explode(F.array(shape)).alias("s"))
-    complete = F.col("s").isNotNull() & F.col("s._corrupt").isNull()
-    for key in REQUIRED_KEYS:
-        complete = complete & F.col("s")[key].isNotNull()
+    """Lines that are JSON objects holding all five required keys, whatever their values.
+
+    Objects are read as maps, so their values are neither typed nor checked.
+    """
+    options = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    keys = F.map_keys(F.from_json(F.col("value"), "map<string, string>", options))
+    parsed = capture.select("line_id", "value", F.explode(F.array(keys)).alias("keys"))
+    complete = F.size(F.array_intersect("keys", F.array(*map(F.lit, REQUIRED_KEYS)))) == len(REQUIRED_KEYS)
     return parsed.where(complete).select("line_id", "value")
 
 

@@ -125,7 +125,8 @@ def detect_language(tweets: DataFrame, holdout_mod: int = 10) -> DataFrame:
 
     Labelled tweets are originals whose stated language is one of ``LANGUAGES``; those
     with ``tweet_id % holdout_mod == 0`` are held out. One row per held-out tweet id:
-    tweet_id, its stated lang and the predicted code.
+    tweet_id, its stated lang and the predicted code. Without training tweets every
+    prediction is the first of ``LANGUAGES``.
     """
     labelled = (tweets.where(~F.col("is_retweet") & F.col("lang").isin(LANGUAGES))
                 .select("tweet_id", "lang", "text"))
@@ -134,7 +135,8 @@ def detect_language(tweets: DataFrame, holdout_mod: int = 10) -> DataFrame:
     test = labelled.where(held).groupBy("tweet_id").agg(
         F.first("lang").alias("lang"), F.first("text").alias("text"))
     predicted = predict_language(test, model)
-    return test.join(predicted, "tweet_id").select("tweet_id", "lang", "predicted")
+    return test.join(predicted, "tweet_id", "left").select(
+        "tweet_id", "lang", F.coalesce("predicted", F.lit(LANGUAGES[0])).alias("predicted"))
 
 
 def accuracy(predictions: DataFrame) -> float:

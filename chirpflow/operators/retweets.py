@@ -179,15 +179,17 @@ def retweet_cascades(tweets: DataFrame) -> DataFrame:
     One row per tweet present in the table and hour since its posting with at least one
     retweet: (tweet_id, hours_since, retweet_count). ``hours_since`` is the floor of
     (retweet time - posting time) / 1 hour, negative when clocks disagree. Retweets are
-    counted per (tweet, hour) map-side before the join with one posting time per tweet.
+    counted per tweet and millisecond before the join with one posting time per tweet, so a
+    viral tweet brings no more rows to the join than it has distinct retweet times.
     """
     posted = tweets.groupBy("tweet_id").agg(F.min("timestamp_ms").alias("posted_ms"))
     retweet_times = (filter_retweets(tweets)
-                     .select(F.col("retweeted_tweet_id").alias("tweet_id"), "timestamp_ms"))
+                     .groupBy(F.col("retweeted_tweet_id").alias("tweet_id"), "timestamp_ms")
+                     .agg(F.count(F.lit(1)).alias("n")))
     hours = F.floor((F.col("timestamp_ms") - F.col("posted_ms")) / F.lit(3_600_000))
     return (retweet_times.join(posted, "tweet_id")
             .groupBy("tweet_id", hours.cast("bigint").alias("hours_since"))
-            .agg(F.count(F.lit(1)).alias("retweet_count")))
+            .agg(F.sum("n").alias("retweet_count")))
 
 
 RETWEET_CASCADES_SQL = FLAT_TWEETS_CTE + """

@@ -18,7 +18,7 @@ from chirpflow.plans import jobs
 from chirpflow.plans.archive_queries import archive_tweets
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.cards import read_cards, stage_table
-from chirpflow.sources.capture import read_capture, scan_lines
+from chirpflow.sources.capture import read_capture, read_capture_lines, scan_lines
 from chirpflow.sources.tables import read_status_deletions
 
 
@@ -30,7 +30,7 @@ def _written(df: DataFrame, label: str) -> DataFrame:
 
 
 def scan_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_lines(read_capture(spark, data_dir))
+    return scan_lines(read_capture_lines(spark, data_dir))
 
 
 def drop_incomplete_query(spark, data_dir):

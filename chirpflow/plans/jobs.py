@@ -32,6 +32,7 @@ from chirpflow.operators.reports import report_first_retweeted, report_top_retwe
 from chirpflow.operators.tweets import filter_language
 from chirpflow.session import build_session, staging_scope
 from chirpflow.sinks.cards import export_cards, stage_table, write_run_summary
+from chirpflow.sinks.fs import path_exists
 from chirpflow.sources.capture import read_capture_any
 
 
@@ -47,8 +48,15 @@ def language_export(spark: SparkSession, capture: DataFrame, folder: str, lang:
     """Write the cards of one language under ``<folder>/<lang>`` and record a run summary.
 
     One pass over the capture: parse, filter, render and write in a single job; the
-    tweet count is observed on the write. Fails if ``<folder>/<lang>`` exists.
+    tweet count is observed on the write. Fails, before anything is written, if
+    ``<folder>/<lang>`` or the summary's folder exists or the two would overlap.
     """
+    if summary_path:
+        export = os.path.join(folder, lang)
+        if (os.path.normpath(export) + "/").startswith(os.path.normpath(summary_path) + "/"):
+            raise ValueError(f"the summary path {summary_path} holds the export")
+        if path_exists(spark, summary_path):
+            raise FileExistsError(summary_path)
     started = time.perf_counter_ns()
     tweets = filter_language(ingest_tweets(capture, on_error=on_error), lang)
     _, observation = export_cards(tweets, folder, lang)
@@ -105,12 +113,17 @@ def write_report(report: DataFrame, output: str) -> None:
 def export_all_languages(capture: DataFrame, folder: str) -> DataFrame:
     """Write every tweet's card into ``<folder>/lang=<value>``; return counts per lang.
 
+    An empty language goes to ``lang=(empty)``; one that starts with a bracket gets a
+    second bracket, so that no other value shares that folder.
+
     The capture is parsed once and staged; the cards and the counts are both read from
     the staged tweets. Each task writes one file per language it holds, so a dominant
     language is written by every task rather than funnelled into one.
     """
     tweets = stage_table(ingest_tweets(capture), "parsed-capture")
-    (tweets.select("lang", basic_card().alias("card"))
+    folder_name = (F.when(F.col("lang") == "", "(empty)")
+                   .when(F.col("lang").startswith("("), F.concat(F.lit("("), "lang")).otherwise(F.col("lang")))
+    (tweets.select(folder_name.alias("lang"), basic_card().alias("card"))
      .write.partitionBy("lang").mode("errorifexists").text(folder))
     return tweets.groupBy("lang").agg(F.count(F.lit(1)).alias("tweet_count"))
 
@@ -134,7 +147,7 @@ def _run(spark: SparkSession, command: str, args: list[str], on_error: str) -> i
     if command == "language-export":
         lang, folder, source = args[:3]
         summary_path = args[3] if len(args) > 3 else os.path.join(folder, f"_summary_{lang}")
-        summary = language_export(spark, read_capture_any(spark, source), folder, lang,
+        summary = language_export(spark, read_capture_any(spark, source, numbered=False), folder, lang,
                                   summary_path, on_error)
         print(f"Language: {summary.lang}\nTotal number of tweets: {summary.tweet_count}\n"
               f"Total running time in nanoseconds: {summary.elapsed_ns} ns")
@@ -147,7 +160,8 @@ def _run(spark: SparkSession, command: str, args: list[str], on_error: str) -> i
         print(f"elapsed: {int((time.perf_counter() - started) * 1000)} ms")
     elif command == "export-all-languages":
         source, folder = args[:2]
-        export_all_languages(read_capture_any(spark, source), folder).show(1000, False)
+        for row in export_all_languages(read_capture_any(spark, source), folder).toLocalIterator():
+            print(f"{row.lang}\t{row.tweet_count}")
     else:
         print(__doc__)
         return 2

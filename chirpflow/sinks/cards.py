@@ -15,11 +15,11 @@ from chirpflow.functions.cards import (RULE_58, RULE_62, basic_card, compact_car
                                        extended_card, summary_text)
 from chirpflow.session import fresh_dir
 
-# Where one written card ends and the next begins, for basic/extended cards (which start
-# with a rule and the tweet id line) and for compact cards (which start with a newline
-# and a rule). The text writer's newline follows each card.
+# How a written card starts. Every card ends with a rule and blank lines.
+CARD_START = RULE_62 + "\n* TweetID: "
+# Between two cards of one file that is read whole.
 CARD_BOUNDARY = r"(?<=" + RULE_62 + r"\n\n\n)(?=" + RULE_62 + r"\n\* TweetID: )"
-COMPACT_BOUNDARY = r"(?<=" + RULE_58 + r"\n\n)(?=\n" + RULE_58 + r"\nTweet Id: )"
+COMPACT_START = "\n" + RULE_58 + "\nTweet Id: "
 
 
 def export_cards(tweets: DataFrame, folder: str, lang: str) -> tuple[DataFrame, Observation]:
@@ -57,25 +57,27 @@ def export_per_user(report: DataFrame, folder: str) -> DataFrame:
 
 def write_run_summary(spark: SparkSession, path: str, lang: str, tweet_count: int,
                       elapsed_ns: int) -> DataFrame:
-    """Write the one-row run summary as text to ``path`` and return it as a row."""
+    """Write the one-row run summary as text to the new folder ``path`` and return it as a row."""
     summary = spark.createDataFrame([(lang, int(tweet_count), int(elapsed_ns))],
                                     "lang string, tweet_count bigint, elapsed_ns bigint")
     text = F.regexp_replace(summary_text(), r"\n\z", "")
-    summary.select(text.alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    summary.select(text.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
     return summary
 
 
 def read_cards(spark: SparkSession, folder: str, compact: bool = False) -> DataFrame:
     """Cards written by the text sinks under ``folder``, one row per card.
 
-    Each part file is read whole and split at card boundaries; part files are bounded by
-    the partition size of the job that wrote them.
+    Files are split where one card's closing blank lines meet the next card's start, so they
+    stream through the reader and large ones spread over tasks.
     """
-    boundary = COMPACT_BOUNDARY if compact else CARD_BOUNDARY
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    cards = files.select(F.explode(F.split("value", boundary)).alias("card"))
-    return (cards.where(F.length("card") > 0)
-            .select(F.regexp_replace("card", r"\n\z", "").alias("card")))
+    start, end = (COMPACT_START, "\n") if compact else (CARD_START, "\n\n")
+    pieces = (spark.read.option("recursiveFileLookup", "true")
+              .option("lineSep", end + "\n" + start).schema("value string").text(folder))
+    body = F.regexp_replace("value", r"\n+\z", "")
+    return (pieces.where(F.length("value") > 0)
+            .select(F.concat(F.when(F.col("value").startswith(start), "").otherwise(start), body,
+                             F.lit(end)).alias("card")))
 
 
 def stage_table(df: DataFrame, label: str) -> DataFrame:
@@ -91,4 +93,4 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 
 
 __all__ = ["export_cards", "append_compact_cards", "export_per_user", "write_run_summary",
-           "read_cards", "stage_table", "CARD_BOUNDARY", "COMPACT_BOUNDARY"]
+           "read_cards", "stage_table"]

@@ -16,6 +16,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, sorted."""
     fs, hpath = _fs(spark, pattern)

@@ -29,13 +29,14 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores)
 
 
-def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed capture table of a data folder, spread for parsing."""
-    return spread(read_table(spark, data_dir, "tweet_lines", CAPTURE_DDL))
+def read_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed capture table of a data folder, scanned in capture order."""
+    return read_table(spark, data_dir, "tweet_lines", CAPTURE_DDL)
 
 
-# Split-offset tables up to this many rows are broadcast (one row per input split).
-MAX_BROADCAST_SPLITS = 500_000
+def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed capture table of a data folder, spread for parsing."""
+    return spread(read_capture_lines(spark, data_dir))
 
 
 def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -67,10 +68,7 @@ def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_first_id"))
     file_start = F.min("_first_id").over(Window.partitionBy("file_name"))
     offsets = stage_table(offsets.withColumn("_file_first_id", file_start), "capture-splits")
-    # Up to MAX_BROADCAST_SPLITS rows (about 100 bytes each) the offsets are broadcast,
-    # so the lines are numbered without a shuffle; beyond that, a shuffle join.
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
+    # The staged offsets have a known size, from which the planner picks the join.
     line_id = F.col("_first_id") + F.col("_row") - F.col("_first_row")
     return lines.join(offsets, ["file_name", "_block"]).select(
         line_id.alias("line_id"),
@@ -81,8 +79,14 @@ def read_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def read_capture_any(spark: SparkSession, path: str) -> DataFrame:
-    """A capture given as a Parquet table path or as JSON-lines text files."""
+def read_capture_any(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """A capture given as a Parquet table path or as JSON-lines text files.
+
+    Jobs that never use the capture order can read text files with ``numbered=False``: lines
+    then only get distinct ids, and nothing is staged.
+    """
+    if not numbered and not path.rstrip("/").endswith(".parquet"):
+        return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
     if path.rstrip("/").endswith(".parquet"):
         return spread(spark.read.schema(CAPTURE_DDL).parquet(path))
     return spread(read_capture_text(spark, path))

@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from chirpflow.schema import EXTENDED_COLUMNS
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.cards import read_cards
+from chirpflow.sinks.fs import is_folder
 from chirpflow.streaming import capture_stream as cs
 
 CAPTURE_FILE = "tweet_lines.parquet"
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture table as a stream, whether it is one file or a folder of part files."""
+    table = os.path.join(data_dir, CAPTURE_FILE)
+    if is_folder(spark, table):
+        return cs.capture_stream(spark, table)
+    return cs.capture_stream(spark, data_dir, CAPTURE_FILE)
+
+
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     root = fresh_dir(spark, label)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
@@ -25,38 +34,38 @@ def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def language_export_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _paths(spark, "stream-export")
-    cs.language_export_stream(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out,
+    cs.language_export_stream(_landed(spark, data_dir), out,
                               checkpoint, "es")
     return read_cards(spark, os.path.join(out, "es"))
 
 
 def retweet_counts_stream_query(spark, data_dir):
     out, checkpoint = _paths(spark, "stream-counts")
-    cs.retweet_counts_stream(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out, checkpoint)
+    cs.retweet_counts_stream(_landed(spark, data_dir), out, checkpoint)
     return cs.read_retweet_counts(spark, out)
 
 
 def top_users_stream_query(spark, data_dir):
     out, checkpoint = _paths(spark, "stream-leaders")
-    cs.retweet_counts_stream(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out, checkpoint,
+    cs.retweet_counts_stream(_landed(spark, data_dir), out, checkpoint,
                              k=10)
     return cs.read_leaderboard(spark, out)
 
 
 def windowed_retweet_counts_query(spark, data_dir):
     out, checkpoint = _paths(spark, "stream-windows")
-    cs.windowed_retweet_counts(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out,
+    cs.windowed_retweet_counts(_landed(spark, data_dir), out,
                                checkpoint)
-    return cs.read_windowed_counts(spark, out, checkpoint)
+    return cs.read_windowed_counts(spark, out)
 
 
 def late_arrivals_query(spark, data_dir):
     out, checkpoint = _paths(spark, "stream-late")
-    cs.late_arrivals(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out, checkpoint)
+    cs.late_arrivals(_landed(spark, data_dir), out, checkpoint)
     return cs.read_late_arrivals(spark, out)
 
 
 def dedup_stream_query(spark, data_dir):
     out, checkpoint = _paths(spark, "stream-dedup")
-    cs.dedup_stream(cs.capture_stream(spark, data_dir, CAPTURE_FILE), out, checkpoint)
+    cs.dedup_stream(_landed(spark, data_dir), out, checkpoint)
     return cs.read_dedup(spark, out, ["line_id", *EXTENDED_COLUMNS])

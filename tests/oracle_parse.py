@@ -48,7 +48,7 @@ def _text(v):
 
 def classify(value: str):
     """(reason, row): reason is None for an accepted line; row has the ten columns."""
-    if re.fullmatch(r"[ \t\r\n]*(null)?[ \t\r\n]*", value):
+    if not value.strip() or re.fullmatch(r"[ \t\r\n]*null[ \t\r\n]*", value):
         return "blank", None
     obj = _decode(value)
     if obj is _MISSING or not isinstance(obj, dict):
