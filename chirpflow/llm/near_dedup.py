@@ -227,7 +227,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     components = connected_components(links.union(verified(more)))
     placed = staged(described.select("doc_id", "n_shingles", "node").join(components, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")), "near-groups")
-    smallest = placed.where("component is not null").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
+    # Written first, so that the join can split the rows of a very large component.
+    smallest = staged(placed.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        .select("component", "component_id"), "near-smallest")
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
