@@ -11,6 +11,7 @@ tells at each byte whether the next 50 were seen in an earlier document.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from chirpflow.llm.common import shuffle_width, staged, text_bytes
 MATCH = 50
 GRAM = 16
 LONGEST_RUN = 128  # starts per passage
+HALF = 28  # two pieces of this length cover a match
+CHUNK = 500_000  # anchors that are compared with the rest of the corpus in one message
 INDEX_BYTES = 2_000_000
 NO_ID = -2 ** 63
 
@@ -55,24 +58,31 @@ class RunLengthIndex:
         n = len(passages)
         self.sizes = np.array([len(p) for p in passages])
         ends = np.cumsum(self.sizes + 1) - 1
-        text = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8).astype(np.int64) + n
+        letters = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8).astype(np.int64) + 1
+        letters[ends] = 0
+        text = letters + n
         text[ends] = np.arange(n)  # every passage ends in a mark of its own
         owner = np.repeat(owners, self.sizes + 1)
-        # Suffixes are sorted by doubling the length by which they are compared.
-        rank, length, halves = text, 1, None
+        # Suffixes are sorted by their first seven bytes, then by doubling that length.
+        key, inside = np.zeros(len(text), np.int64), np.ones(len(text), bool)
+        for step in range(7):
+            inside &= np.r_[letters[step:], np.zeros(step, np.int64)][:len(text)] > 0
+            key = key * 512 + np.where(inside, np.r_[letters[step:], np.zeros(step, np.int64)][:len(text)], 0)
+        order, length, halves = np.argsort(key, kind="stable"), 7, None
+        changed = np.r_[False, (key[order][1:] != key[order][:-1]) | ~inside[order][1:]]
         while True:
-            after = np.r_[rank[length:], np.full(min(length, len(rank)), -1)][:len(rank)] + 1
-            key = rank * (max(rank.max(), n) + 2) + after
-            order = np.argsort(key, kind="stable")
-            changed = np.r_[False, key[order][1:] != key[order][:-1]]
-            rank = np.empty_like(rank)
+            rank = np.empty_like(key)
             rank[order] = np.cumsum(changed)
-            length *= 2
-            if length == 32:
+            if length == HALF:
                 halves = rank
-            if length >= 32 and rank[order[-1]] == len(rank) - 1:
+            if length >= HALF and rank[order[-1]] == len(rank) - 1:
                 break
-        ahead = np.minimum(order + MATCH - 32, len(text) - 1)
+            after = np.r_[rank[length:], np.full(min(length, len(rank)), -1)][:len(rank)] + 1
+            key = rank * (len(rank) + 1) + after
+            order = np.argsort(key)
+            changed = np.r_[False, key[order][1:] != key[order][:-1]]
+            length *= 2
+        ahead = np.minimum(order + MATCH - HALF, len(text) - 1)
         same = (halves[order][1:] == halves[order][:-1]) & (halves[ahead][1:] == halves[ahead][:-1])
         groups = np.flatnonzero(np.r_[True, ~same])
         before = text[order - 1]
@@ -89,10 +99,10 @@ class RunLengthIndex:
         """Per passage (row) and byte, the first owner of the 50 bytes from there."""
         found = np.full((len(self.sizes), self.sizes.max()), np.iinfo(np.int64).max)
         rows, active = np.arange(len(self.sizes)), np.arange(len(self.sizes))
+        run = np.searchsorted(self.starts, rows, "right") - 1
         for step in range(1, self.sizes.max() + 1):
             going = self.sizes[active] >= step
-            active, rows = active[going], rows[going]
-            run = np.searchsorted(self.starts, rows, "right") - 1
+            active, rows, run = active[going], rows[going], run[going]
             rows = self.base[run] + rows - self.starts[run]
             run = np.searchsorted(self.starts, rows, "right") - 1
             if step >= MATCH:
@@ -100,12 +110,80 @@ class RunLengthIndex:
         return found
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct anchors of every text, many texts to a row."""
+    def chunk() -> pa.RecordBatch:
+        return pa.record_batch([
+            pa.array([uuid.uuid4().int >> 65]), pa.array([places], pa.list_(pa.int64())),
+            pa.array([marks], pa.list_(pa.binary())), pa.array([[len(s) for s in sets]], pa.list_(pa.int64())),
+            pa.array([np.concatenate(sets).tobytes()], pa.binary())], ["chunk", "places", "marks", "sizes", "anchors"])
+
+    places, marks, sets, size = [], [], [], 0
     for batch in batches:
         for place, mark, data in zip(*batch.columns):
             found = np.unique(anchors(np.frombuffer(data.as_py(), np.uint8))[0])
-            yield pa.record_batch([pa.array(found), pa.array(np.full(len(found), place.as_py())),
-                                   pa.array(np.full(len(found), mark.as_py()))], ["anchor", "place", "mark"])
+            if len(found):
+                places.append(place.as_py())
+                marks.append(mark.as_py())
+                sets.append(found)
+                size += len(found)
+            if size >= CHUNK:
+                yield chunk()
+                places, marks, sets, size = [], [], [], 0
+    if sets:
+        yield chunk()
+
+
+def _messages(width: int):
+    """Each chunk's distinct anchors, dealt by value; ``often`` marks those in several of its texts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, data in zip(*batch.columns):
+                found, count = np.unique(np.frombuffer(data.as_py(), np.int64), return_counts=True)
+                part = found % width
+                order = np.argsort(part, kind="stable")
+                found, often, edges = found[order], count[order] > 1, np.searchsorted(part[order], np.arange(width + 1))
+                used = np.flatnonzero(np.diff(edges))
+                yield pa.record_batch([
+                    pa.array(used), pa.array(np.full(len(used), chunk.as_py())),
+                    pa.array([found[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary()),
+                    pa.array([np.packbits(often[edges[i]:edges[i + 1]]).tobytes() for i in used], pa.binary())],
+                    ["part", "chunk", "anchors", "often"])
+    return deal
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer every message with those of its anchors that several texts hold."""
+    chunks, sets, often = [], [], []
+    for batch in batches:
+        for _, chunk, data, flags in zip(*batch.columns):
+            chunks.append(chunk.as_py())
+            sets.append(np.frombuffer(data.as_py(), np.int64))
+            often.append(np.unpackbits(np.frombuffer(flags.as_py(), np.uint8), count=len(sets[-1])).astype(bool))
+    if sets:
+        every = np.sort(np.concatenate([*sets, *(s[o] for s, o in zip(sets, often))]))
+        twice = np.unique(every[1:][every[1:] == every[:-1]])
+        for chunk, found in zip(chunks, sets):
+            yield pa.record_batch([pa.array([chunk]), pa.array([found[_within(found, twice)].tobytes()], pa.binary())],
+                                  ["chunk", "shared"])
+
+
+def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shared anchors of every text that has any."""
+    for batch in batches:
+        for places, marks, sizes, data, answers in zip(*batch.columns):
+            found = np.frombuffer(data.as_py(), np.int64)
+            shared = _within(found, np.sort(np.frombuffer(b"".join(answers.as_py()), np.int64)))
+            ends = np.cumsum(sizes.as_py())
+            kept = [found[a:b][shared[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+            yield pa.record_batch([places.values, marks.values, pa.array(kept, pa.binary())],
+                                  ["place", "mark", "anchors"]).filter(pa.array([len(k) > 0 for k in kept], pa.bool_()))
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +192,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, mark, data, shared in zip(*batch.columns):
             data = data.as_py()
             anchor, first, last = anchors(np.frombuffer(data, np.uint8))
-            kept = np.flatnonzero(np.isin(anchor, shared.values.to_numpy(zero_copy_only=False)))
+            kept = np.flatnonzero(_within(anchor, np.frombuffer(shared.as_py(), np.int64)))
             yield pa.record_batch([
                 pa.array(anchor[kept]), pa.array(np.full(len(kept), place.as_py())),
-                pa.array(np.full(len(kept), mark.as_py())), pa.array(first[kept]),
+                pa.array([mark.as_py()] * len(kept), pa.binary()), pa.array(first[kept]),
                 pa.array([data[a:b + MATCH] for a, b in zip(first[kept].tolist(), last[kept].tolist())],
                          pa.binary())], names)
 
@@ -125,7 +203,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges that an earlier document holds, from rows sorted by anchor."""
     def search(rows: pa.Table) -> pa.RecordBatch:
-        place, mark, start = (rows[c].to_numpy() for c in ("place", "mark", "start"))
+        place, start, mark = rows["place"].to_numpy(), rows["start"].to_numpy(), rows["mark"].combine_chunks()
         coded = rows["passage"].combine_chunks().dictionary_encode()
         which = coded.indices.to_numpy()
         owners = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
@@ -139,7 +217,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, begin = np.nonzero(edge == 1)
             out.append((row + at, begin, np.nonzero(edge == -1)[1]))
         row, begin, end = (np.concatenate(x) for x in zip(*out))
-        return pa.record_batch([pa.array(place[row]), pa.array(mark[row]), pa.array(start[row] + begin),
+        return pa.record_batch([pa.array(place[row]), mark.take(pa.array(row)), pa.array(start[row] + begin),
                                 pa.array(start[row] + end - 1 + MATCH)], ["place", "mark", "begin", "end"])
 
     waiting, size = [], 0
@@ -161,7 +239,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield search(pa.Table.from_batches(waiting))
 
 
-def _without(data: bytes, ranges) -> tuple[bytes, int, int]:
+def _without(data: bytes, ranges, later: bool) -> tuple[bytes, int, int]:
+    """What is left of a text; nothing, if it is long enough and a later copy of an equal one."""
+    if later and len(data) >= MATCH:
+        return b"", len(data), 1
     kept, at, spans, removed = [], 0, 0, 0
     merged: list[list[int]] = []
     for begin, end in sorted((r["begin"], r["end"]) for r in (ranges if ranges is not None else [])):
@@ -185,25 +266,37 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"),
-                         text_bytes("text").alias("data")).withColumn("mark", F.xxhash64("data"))
-    found = staged(source.select("place", "mark", "data").mapInArrow(
-        _anchor_rows, "anchor long, place long, mark long"), "anchors")
-    shared = (found.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-              .where("low < high").select("anchor"))
-    wanted = found.join(shared, "anchor").groupBy("place", "mark").agg(
-        F.collect_set("anchor").alias("anchors"))
-    passages = (source.select("place", "mark", "data").distinct().join(wanted, ["place", "mark"])
-                .mapInArrow(_passages, "anchor long, place long, mark long, start long, passage binary"))
-    repeats = (passages.repartition(shuffle_width(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_repeats, "place long, mark long, begin long, end long"))
-    ranges = staged(repeats.groupBy("place", "mark").agg(
-        F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeated-ranges")
+                         text_bytes("text").alias("data")).withColumn("mark", F.unhex(F.md5("data")))
+    width = shuffle_width(docs.sparkSession)
+    sets = staged(source.select("place", "mark", "data").mapInArrow(
+        _anchor_sets, "chunk long, places array<long>, marks array<binary>, sizes array<long>, anchors binary"),
+        "anchors")
+    answers = (sets.select("chunk", "anchors")
+               .mapInArrow(_messages(width), "part long, chunk long, anchors binary, often binary")
+               .repartition(width, "part").mapInArrow(_shared, "chunk long, shared binary")
+               .groupBy("chunk").agg(F.collect_list("shared").alias("answers")))
+    # Of equal texts only the earliest is searched; the later ones go as a whole.
+    wanted = staged(sets.join(answers, "chunk").select("places", "marks", "sizes", "anchors", "answers")
+                    .mapInArrow(_wanted, "place long, mark binary, anchors binary")
+                    .groupBy("mark").agg(F.min("place").alias("place"), F.first("anchors").alias("anchors")),
+                    "shared-anchors")
+    passages = (source.select("place", "mark", "data").join(wanted, ["place", "mark"])
+                .select("place", "mark", "data", "anchors")
+                .mapInArrow(_passages, "anchor long, place long, mark binary, start long, passage binary"))
+    repeats = (passages.repartition(width, "anchor").sortWithinPartitions("anchor")
+               .mapInArrow(_repeats, "place long, mark binary, begin long, end long"))
+    nothing = F.lit(None).cast("long")
+    ranges = staged(repeats.union(wanted.select("place", "mark", nothing, nothing)).groupBy("mark").agg(
+        F.min("place").alias("first"),
+        F.collect_set(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("ranges")), "repeated-ranges")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_without(d, s) for d, s in zip(data, spans)],
+    def cut(data: pd.Series, spans: pd.Series, later: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_without(*row) for row in zip(data, spans, later)],
                             columns=["kept", "n_removed", "n_spans"])
 
-    return (source.join(ranges, ["place", "mark"], "left")
-            .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "ranges").alias("r"))
+    later = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
+    return (source.join(ranges, "mark", "left")
+            .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"),
+                    cut("data", "ranges", later).alias("r"))
             .select("doc_id", "n_bytes", "r.n_removed", "r.n_spans", "r.kept"))
