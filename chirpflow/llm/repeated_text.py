@@ -27,7 +27,7 @@ GRAM = 16
 LONGEST_RUN = 128  # starts per passage
 HALF = 28  # two pieces of this length cover a match
 CHUNK = 500_000  # anchors that are compared with the rest of the corpus in one message
-INDEX_BYTES = 2_000_000
+INDEX_BYTES = 150_000  # small indexes are sorted within the processor's cache
 NO_ID = -2 ** 63
 
 
@@ -65,9 +65,11 @@ class RunLengthIndex:
         owner = np.repeat(owners, self.sizes + 1)
         # Suffixes are sorted by their first seven bytes, then by doubling that length.
         key, inside = np.zeros(len(text), np.int64), np.ones(len(text), bool)
+        padded = np.r_[letters, np.zeros(6, np.int64)]
         for step in range(7):
-            inside &= np.r_[letters[step:], np.zeros(step, np.int64)][:len(text)] > 0
-            key = key * 512 + np.where(inside, np.r_[letters[step:], np.zeros(step, np.int64)][:len(text)], 0)
+            letter = padded[step:step + len(text)]
+            inside &= letter > 0
+            key = key * 512 + letter * inside
         order, length, halves = np.argsort(key, kind="stable"), 7, None
         changed = np.r_[False, (key[order][1:] != key[order][:-1]) | ~inside[order][1:]]
         while True:
@@ -221,7 +223,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 pa.array(start[row] + end - 1 + MATCH)], ["place", "mark", "begin", "end"])
 
     waiting, size = [], 0
-    for batch in batches:
+    for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
         anchor = batch.column("anchor").to_numpy()
         if waiting and size > INDEX_BYTES:
             # An index ends where the anchor changes, so equal strings share one.
