@@ -1,16 +1,13 @@
 """Bounded-memory estimates: distinct counts, heavy hitters and quantiles.
 
 Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its Greenwald-Khanna
-summary; both merge partial states across tasks. Heavy hitters use Misra-Gries
-summaries: each task keeps at most ``counters`` counters, and summaries add up.
+summary; heavy hitters use its frequent-items sketch. All merge partial states across tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,40 +50,15 @@ def approx_retweet_quantiles(tweets: DataFrame,
     return values.select(F.inline(pairs)).select("q", "value")
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of the ``key`` column, as (key, est) rows.
-
-    Each Arrow batch is counted with pandas and folded into the running summary; when
-    the summary exceeds ``counters`` keys, the (counters+1)-th largest count is
-    subtracted from all and non-positive keys are dropped. The undercount of any key is
-    at most rows/(counters+1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"key": summary.index.astype("int64"),
-                            "est": summary.values.astype("int64")})
-    return summarise
-
-
 def approx_top_users(tweets: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
     """Heavily retweeted authors with estimated counts, in one bounded-memory pass.
 
-    With ``ceil(1/epsilon)`` counters per task, every estimate is at most ``epsilon * N``
-    below the true count (N: retweets of known authors), and every author above N/k
-    survives. Task summaries are added by key (at most counters rows per task) and the
-    k largest are kept.
+    Spark's frequent-items sketch errs by at most 3.5 / (counters) of N, the retweets of
+    known authors, so every estimate is within ``epsilon * N`` of the true count and every
+    author above N/k is found.
     """
-    counters = math.ceil(1 / epsilon)
-    keys = (filter_retweets(tweets).where(F.col("retweeted_user_id").isNotNull())
-            .select(F.col("retweeted_user_id").alias("key")))
-    summaries = keys.mapInPandas(_misra_gries(counters), "key bigint, est bigint")
-    totals = summaries.groupBy(F.col("key").alias("user_id")).agg(F.sum("est").alias("est"))
-    return (totals.orderBy(F.col("est").desc(), F.col("user_id").asc()).limit(k)
-            .select("user_id", F.col("est").cast("double").alias("est_count")))
+    counters = max(k, math.ceil(3.5 / epsilon))
+    keys = filter_retweets(tweets).where(F.col("retweeted_user_id").isNotNull())
+    top = keys.agg(F.expr(f"approx_top_k(retweeted_user_id, {int(k)}, {counters})").alias("top"))
+    return (top.select(F.inline("top"))
+            .select(F.col("item").alias("user_id"), F.col("count").cast("double").alias("est_count")))

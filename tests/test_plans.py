@@ -34,7 +34,7 @@ def test_plan_shape(spark, data_root, query):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     python_nodes = [n for n in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
                     if n in plan]
-    assert not python_nodes or query is aq.approx_top_users_query
+    assert not python_nodes
 
 
 def test_grouped_limits_are_partial(spark, data_root):
