@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.cards import extended_card
-from chirpflow.operators import (deletions, graph, langid, profiles, ranking, reports,
-                                 retweets, sketches, tweets)
+from chirpflow.operators import (audience, deletions, graph, history, langid, profiles, ranking,
+                                 reports, retweets, sketches, tweets)
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.cards import (CARD_BOUNDARY, append_compact_cards, export_cards, export_per_user,
                                    read_cards, write_run_summary)
 from chirpflow.sinks.fs import glob_paths
 from chirpflow.sources.archive import flatten_records, read_tweet_records
-from chirpflow.sources.tables import read_account_snapshots, read_status_deletions
+from chirpflow.sources.tables import (read_account_snapshots, read_past_snapshots,
+                                      read_status_deletions)
 
 
 def archive_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +212,28 @@ def upsert_profiles_query(spark, data_dir):
     return table.current()
 
 
+def _all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent and older profile snapshots together."""
+    return (read_account_snapshots(spark, data_dir).select(*history.READING_COLUMNS)
+            .unionByName(read_past_snapshots(spark, data_dir)))
+
+
+def profile_history_query(spark, data_dir):
+    # The recent snapshots come first, so the older ones are merged in late.
+    table = history.ProfileHistory(spark, fresh_dir(spark, "profile-history"))
+    table.merge(read_account_snapshots(spark, data_dir))
+    table.merge(read_past_snapshots(spark, data_dir))
+    return table.current()
+
+
+def author_at_posting_query(spark, data_dir):
+    return history.author_at_posting(archive_tweets(spark, data_dir), _all_snapshots(spark, data_dir))
+
+
+def similar_authors_query(spark, data_dir):
+    return audience.similar_authors(archive_tweets(spark, data_dir), 10)
+
+
 def top_users_enriched_query(spark, data_dir):
     return profiles.top_users_enriched(archive_tweets(spark, data_dir),
                                        read_account_snapshots(spark, data_dir), 10)

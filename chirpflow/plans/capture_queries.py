@@ -14,6 +14,7 @@ from chirpflow.operators import ingest
 from chirpflow.operators.dedup import dedup_tweets
 from chirpflow.operators.deletions import deletion_audit
 from chirpflow.operators.incremental import IncrementalIngest
+from chirpflow.operators.tweet_archive import merge_capture
 from chirpflow.plans import jobs
 from chirpflow.plans.archive_queries import archive_tweets
 from chirpflow.session import fresh_dir
@@ -84,6 +85,15 @@ def top_tweets_of_top_users_query(spark, data_dir):
     return report
 
 
+def author_report_files_query(spark, data_dir):
+    return jobs.author_report_files(read_capture(spark, data_dir), fresh_dir(spark, "author-reports"))
+
+
+def build_tweet_archive_query(spark, data_dir):
+    return _written(merge_capture(archive_tweets(spark, data_dir), read_capture(spark, data_dir),
+                                  read_status_deletions(spark, data_dir)), "archive")
+
+
 def export_all_languages_query(spark, data_dir):
     return jobs.export_all_languages(read_capture(spark, data_dir), fresh_dir(spark, "by-lang"))
 

@@ -9,6 +9,7 @@ Command line::
     python -m chirpflow.plans.jobs language-export LANG OUTPUT_FOLDER INPUT [SUMMARY_PATH]
     python -m chirpflow.plans.jobs most-retweeted INPUT OUTPUT [K N]
     python -m chirpflow.plans.jobs top-tweets-of-top-users INPUT OUTPUT [K N]
+    python -m chirpflow.plans.jobs author-reports INPUT OUTPUT_FOLDER [K N]
     python -m chirpflow.plans.jobs export-all-languages INPUT OUTPUT_FOLDER
 
 INPUT is a capture table (``*.parquet``) or JSON-lines text files. With ``--strict``
@@ -31,7 +32,7 @@ from chirpflow.operators.ingest import ingest_tweets, ingest_tweets_extended
 from chirpflow.operators.reports import report_first_retweeted, report_top_retweeted
 from chirpflow.operators.tweets import filter_language
 from chirpflow.session import build_session, staging_scope
-from chirpflow.sinks.cards import export_cards, stage_table, write_run_summary
+from chirpflow.sinks.cards import export_cards, stage_table, write_per_user, write_run_summary
 from chirpflow.sinks.fs import path_exists
 from chirpflow.sources.capture import read_capture_any
 
@@ -110,6 +111,20 @@ def write_report(report: DataFrame, output: str) -> None:
      .select("card").write.mode("errorifexists").text(output))
 
 
+def author_report_files(capture: DataFrame, folder: str, k: int = 10, n: int = 10,
+                        on_error: str = "drop") -> DataFrame:
+    """The report as coded with one text file per author, ``<folder>/user_id=<id>``.
+
+    Returns (user_id, pos, card). Fails if ``folder`` exists; authors without a card get no
+    folder.
+    """
+    # At most k x n cards, staged so that the report is not worked out again for the caller.
+    cards = stage_table(most_retweeted_report(capture, k, n, on_error=on_error)
+                        .select("user_id", "pos", "card"), "report")
+    write_per_user(cards, folder)
+    return cards
+
+
 def export_all_languages(capture: DataFrame, folder: str) -> DataFrame:
     """Write every tweet's card into ``<folder>/lang=<value>``; return counts per lang.
 
@@ -158,6 +173,10 @@ def _run(spark: SparkSession, command: str, args: list[str], on_error: str) -> i
         started = time.perf_counter()
         write_report(build(read_capture_any(spark, source), k, n, on_error=on_error), output)
         print(f"elapsed: {int((time.perf_counter() - started) * 1000)} ms")
+    elif command == "author-reports":
+        source, folder = args[:2]
+        k, n = (int(args[2]), int(args[3])) if len(args) > 3 else (10, 10)
+        author_report_files(read_capture_any(spark, source), folder, k, n, on_error)
     elif command == "export-all-languages":
         source, folder = args[:2]
         for row in export_all_languages(read_capture_any(spark, source), folder).toLocalIterator():

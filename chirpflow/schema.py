@@ -31,6 +31,9 @@ RECORDS_DDL = (
 SNAPSHOTS_DDL = ("user_id BIGINT, screen_name STRING, name STRING, followers_count BIGINT, "
                  "friends_count BIGINT, lang STRING, verified BOOLEAN, snapshot_at TIMESTAMP")
 
+PAST_SNAPSHOTS_DDL = ("user_id BIGINT, screen_name STRING, name STRING, followers_count BIGINT, "
+                      "snapshot_at TIMESTAMP")
+
 DELETIONS_DDL = "status_id BIGINT, user_id BIGINT, deleted_at TIMESTAMP"
 
 # The keys a JSON line must carry to be a tweet.

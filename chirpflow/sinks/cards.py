@@ -43,16 +43,20 @@ def append_compact_cards(tweets: DataFrame, folder: str) -> DataFrame:
 
 
 def export_per_user(report: DataFrame, folder: str) -> DataFrame:
-    """Write each author's report cards to ``<folder>/user_id=<id>``, in pos order.
+    """Write each author's report rows as cards to ``<folder>/user_id=<id>``, in pos order."""
+    return write_per_user(report.select("user_id", "pos", extended_card().alias("card")), folder)
+
+
+def write_per_user(cards: DataFrame, folder: str) -> DataFrame:
+    """Write (user_id, pos, card) rows as one text file per author; fail if ``folder`` exists.
 
     The rows of one author go to one task and are sorted by pos before the write, so an
     author's folder holds one file with the cards in report order.
     """
-    cards = (report.select("user_id", "pos", extended_card().alias("card"))
-             .repartition("user_id")
+    cards = (cards.select("user_id", "pos", "card").repartition("user_id")
              .sortWithinPartitions("user_id", "pos"))
     cards.select("user_id", "card").write.partitionBy("user_id").mode("errorifexists").text(folder)
-    return cards.select("user_id", "pos", "card")
+    return cards
 
 
 def write_run_summary(spark: SparkSession, path: str, lang: str, tweet_count: int,
@@ -92,5 +96,5 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-__all__ = ["export_cards", "append_compact_cards", "export_per_user", "write_run_summary",
+__all__ = ["export_cards", "append_compact_cards", "export_per_user", "write_per_user", "write_run_summary",
            "read_cards", "stage_table"]

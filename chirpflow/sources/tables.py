@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpflow.schema import DELETIONS_DDL, SNAPSHOTS_DDL
+from chirpflow.schema import DELETIONS_DDL, PAST_SNAPSHOTS_DDL, SNAPSHOTS_DDL
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +28,11 @@ def read_account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_snapshots", SNAPSHOTS_DDL)
 
 
+def read_past_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older profile snapshots of a part of the users, without the account's other fields."""
+    return read_table(spark, data_dir, "past_snapshots", PAST_SNAPSHOTS_DDL)
+
+
 def read_status_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete notices: (status_id, user_id, deleted_at), repeats possible."""
     return read_table(spark, data_dir, "status_deletions", DELETIONS_DDL)

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.operators import (deletions, profiles, ranking, reports, retweets, tweets)
+from chirpflow.operators import (audience, deletions, history, profiles, ranking, reports, retweets,
+                                 tweets)
 from chirpflow.plans import archive_queries as aq
 from chirpflow.schema import EXTENDED_DDL
 from chirpflow.sources import archive
@@ -114,6 +115,9 @@ SQL_CASES = {
     "language_report": (aq.language_report_query, reports.LANGUAGE_REPORT_SQL),
     "apply_deletions": (aq.apply_deletions_query, deletions.APPLY_DELETIONS_SQL),
     "upsert_profiles": (aq.upsert_profiles_query, profiles.UPSERT_PROFILES_SQL),
+    "profile_history": (aq.profile_history_query, history.PROFILE_HISTORY_SQL),
+    "author_at_posting": (aq.author_at_posting_query, history.AUTHOR_AT_POSTING_SQL),
+    "similar_authors": (aq.similar_authors_query, audience.SIMILAR_AUTHORS_SQL),
 }
 
 
@@ -122,7 +126,7 @@ def folder(request, data_root):
     path = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["tweet_records", "account_snapshots", "status_deletions"]:
+    for t in ["tweet_records", "account_snapshots", "past_snapshots", "status_deletions"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
     return path, con
 

@@ -20,6 +20,7 @@ PLANNED = [
     aq.top_users_per_language_query, aq.tweets_by_top_users_query, aq.retweeted_tweets_query,
     aq.first_n_per_user_query, aq.report_first_retweeted_query, aq.report_top_retweeted_query,
     aq.language_report_query, aq.report_cards_query, aq.top_users_enriched_query,
+    aq.author_at_posting_query, aq.similar_authors_query,
     aq.approx_distinct_retweeters_query, aq.approx_top_users_query,
     aq.approx_retweet_quantiles_query, aq.approx_authors_per_language_query,
     cq.scan_lines_query, cq.drop_incomplete_query, cq.strict_ingest_check_query,
