@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from chirpflow.session import fresh_dir
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared folder and read it back.
+def staged(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder (or to ``path``) and read it back.
 
     Cuts the lineage: a lost executor costs at most the running step, and a table used
     twice is computed once.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, label)
+    path = path or fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

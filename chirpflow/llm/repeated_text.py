@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.llm.common import shuffle_width, staged, text_bytes
+from chirpflow.session import fresh_dir
+from chirpflow.sinks.fs import remove_tree
 
 MATCH = 50
 GRAM = 16
@@ -270,9 +272,10 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                          F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"),
                          text_bytes("text").alias("data")).withColumn("mark", F.unhex(F.md5("data")))
     width = shuffle_width(docs.sparkSession)
+    sets_path = fresh_dir(docs.sparkSession, "anchors")
     sets = staged(source.select("place", "mark", "data").mapInArrow(
         _anchor_sets, "chunk long, places array<long>, marks array<binary>, sizes array<long>, anchors binary"),
-        "anchors")
+        "anchors", sets_path)
     answers = (sets.select("chunk", "anchors")
                .mapInArrow(_messages(width), "part long, chunk long, anchors binary, often binary")
                .repartition(width, "part").mapInArrow(_shared, "chunk long, shared binary")
@@ -282,6 +285,8 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                     .mapInArrow(_wanted, "place long, mark binary, anchors binary")
                     .groupBy("mark").agg(F.min("place").alias("place"), F.first("anchors").alias("anchors")),
                     "shared-anchors")
+    # The anchors of all texts take most of the disk and are not read again.
+    remove_tree(docs.sparkSession, sets_path)
     passages = (source.select("place", "mark", "data").join(wanted, ["place", "mark"])
                 .select("place", "mark", "data", "anchors")
                 .mapInArrow(_passages, "anchor long, place long, mark binary, start long, passage binary"))
