@@ -5,7 +5,8 @@ that starts at each line: the name of 2k lines joins the names of two runs of k.
 equal names are an interval of the suffix array whose common prefix has at least that many
 lines. After each doubling, starts whose name is unique are dropped, as no longer run
 from there can repeat, so only repeated text takes part in later rounds. Overlapping intervals
-add up to maximal repeated runs, of which the first copy stays.
+add up to maximal repeated runs, of which the first copy stays. A long line is a run by itself,
+so a paragraph written as one line goes even where its neighbours differ.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ def _repeated(starts: DataFrame) -> DataFrame:
     return staged(starts.join(names, "name"), "line-runs")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Delete later copies of runs of at least ``min_lines`` lines.
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 100) -> DataFrame:
+    """Delete later copies of runs of at least ``min_lines`` lines and of single long lines.
+
+    A line is long from ``long_line`` bytes of UTF-8 on; shorter ones go only within a run.
 
     Copies are ordered by ``doc_id`` (nulls first), then by line. Returns per input row
     ``doc_id``, ``n_lines``, ``n_removed``, ``n_runs`` (maximal removed runs) and the
@@ -39,7 +42,10 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
     lines = source.select("doc_id", "mark", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    runs = _repeated(lines.select("doc_id", "mark", "line", F.xxhash64("value").alias("name")).distinct())
+    runs = _repeated(lines.select("doc_id", "mark", "line", F.xxhash64("value").alias("name"),
+                                  (F.octet_length("value") >= long_line).alias("long")).distinct())
+    is_later = ~F.struct("doc_id", "mark", "line").eqNullSafe(F.col("first"))
+    long_lines = runs.where(F.col("long") & is_later).select("doc_id", "mark", "line")
     inside = Window.partitionBy("doc_id", "mark").orderBy("line")
     length = 1
     while length < min_lines:
@@ -50,9 +56,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
                          .where(F.col("ahead.line") == F.col("line") + step)
                          .select("doc_id", "mark", "line", F.xxhash64("name", "ahead.name").alias("name")))
         length += step
-    later = runs.where(~F.struct("doc_id", "mark", "line").eqNullSafe(F.col("first")))
-    removed = (later.select("doc_id", "mark", F.explode(F.sequence(
-        F.col("line"), F.col("line") + min_lines - 1)).alias("line"))
+    removed = (runs.where(is_later).select("doc_id", "mark", F.explode(F.sequence(
+        F.col("line"), F.col("line") + min_lines - 1)).alias("line")).union(long_lines)
         .groupBy("doc_id", "mark").agg(F.collect_set("line").alias("removed")))
     joined = source.alias("d").join(removed.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
                                     & (F.col("d.mark") == F.col("r.mark")), "left").select(

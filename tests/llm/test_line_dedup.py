@@ -5,7 +5,7 @@ import pytest
 from chirpflow.llm.line_dedup import drop_repeated_lines
 
 
-def brute_force(texts, m):
+def brute_force(texts, m, long_line=100):
     seen, result = set(), []
     for text in texts:
         lines = (text or "").split("\n")
@@ -15,6 +15,11 @@ def brute_force(texts, m):
             if run in seen:
                 gone.update(range(i, i + m))
             seen.add(run)
+        for i, line in enumerate(lines):
+            if len(line.encode()) >= long_line:
+                if line in seen:
+                    gone.add(i)
+                seen.add(line)
         runs = sum(i - 1 not in gone for i in gone)
         result.append((len(lines), len(gone), runs, "\n".join(x for i, x in enumerate(lines) if i not in gone)))
     return result
@@ -33,3 +38,18 @@ def test_repeated_rows_null_ids_and_empty_table(make_docs):
     rows = drop_repeated_lines(make_docs([(1, "a\nb"), (1, "a\nb"), (None, "a\nb"), (2, "a\nb\nc")])).collect()
     assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, "a\nb"), (1, ""), (1, ""), (2, "c")]
     assert drop_repeated_lines(make_docs([])).count() == 0
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_long_lines_go_between_other_neighbours(make_docs, min_lines):
+    rng = random.Random(7)
+    texts = ["\n".join(rng.choices(["a", "b", "c" * 9, "é" * 5, "d" * 10, "e" * 40], k=rng.randint(1, 6)))
+             for _ in range(40)]
+    rows = sorted(drop_repeated_lines(make_docs(texts), min_lines, long_line=10).collect())
+    assert [tuple(r)[1:] for r in rows] == brute_force(texts, min_lines, 10)
+
+
+def test_copies_of_a_one_line_text(make_docs):
+    paragraph = "one paragraph on a line of its own " * 5
+    rows = sorted(drop_repeated_lines(make_docs([paragraph, paragraph, f"x\n{paragraph}\ny", "x"])).collect())
+    assert [r.text for r in rows] == [paragraph, "", "x\ny", "x"]
