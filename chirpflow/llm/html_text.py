@@ -37,39 +37,53 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SPACED = frozenset("br td th img".split())
 DROPPED_TAGS = frozenset("head nav footer aside form button select textarea dialog menu object "
                          "canvas audio video map".split())
-# Words in class, id and role values that mark page furniture.
+# Words in class, id and role values that suggest page furniture. Page builders call every part
+# of an article a widget, so that word is none of them.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disclaimer disqus footer gdpr login masthead "
     "menu modal nav navbar navigation newsletter notice notification pager pagination paywall popup "
     "promo promotion recommended related replies reply search share sharing sidebar signup skip "
-    "social sponsor sponsored subscribe subscription toolbar widget".split())
+    "social sponsor sponsored subscribe subscription toolbar".split())
+# Names of reader comments, which may be longer than the article.
+READERS = re.compile(r"(?<!\S)(?:comments?|reply|replies|disqus)(?![a-z])", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
                      "td": ("td", "th"), "th": ("td", "th")}
 PATH_LEVELS = 8
-KEEP, HEADINGS_ONLY, DROP = range(3)
+ARTICLES = {"main": 1, "article": 2}
+KEEP, HEADINGS_ONLY, NAMED, COMMENTS, DROP = range(5)
 
 
 class Page:
-    """Containers (parent, path) and text blocks (container, text, link characters) of a page."""
+    """Containers (parent, path) and text blocks (container, text, link characters) of a page.
 
-    def __init__(self, source: str):
+    Elements named like furniture are left out, except those in ``misnamed`` (by their order).
+    """
+
+    def __init__(self, source: str, misnamed: frozenset[int] = frozenset()):
         self.parents, self.paths = [-1], [""]
         self.blocks: list[tuple[int, str, int]] = []
-        # Open elements: (tag, container, what to keep).
-        stack = [("", 0, KEEP)]
+        # Elements named like furniture: the one around, whether an article is, and the kind.
+        self.named: list[tuple[int, bool, int]] = []
+        self.named_text: Counter = Counter()
+        self.article_text = 0
+        # Open elements: (tag, container, what to keep, innermost named element, article around).
+        stack = [("", 0, KEEP, -1, 0)]
         text: list[str] = []
         linked = anchors = 0
 
         def flush():
             nonlocal linked
             if text:
-                tag, node, keep = stack[-1]
+                _, node, keep, name, article = stack[-1]
                 words = " ".join(html.unescape("".join(text)).split())
-                heading = any(t in HEADINGS for t, _, _ in stack[-3:])
+                heading = any(t[0] in HEADINGS for t in stack[-3:])
                 if words and (keep == KEEP or keep == HEADINGS_ONLY and heading):
                     self.blocks.append((node, words, linked))
+                    self.article_text += max(0, len(words) - 2 * linked) * (article > 0)
+                elif words and name >= 0:
+                    self.named_text[name, article > 0] += max(0, len(words) - 2 * linked)
                 text.clear()
             linked = 0
 
@@ -100,19 +114,26 @@ class Page:
             if tag in VOID:
                 continue
             attrs = token["attrs"] or token["attrs2"] or ""
-            furniture, label = _attributes(attrs) if attrs.strip(" /") else (False, "")
             if block:
                 if stack[-1][0] == "p":
                     stack.pop()
                 if stack[-1][0] in CLOSED_BY_SIBLING.get(tag, ()):
                     stack.pop()
-            _, node, keep = stack[-1]
-            if tag in DROPPED_TAGS or furniture and tag not in ("html", "body", "main"):
-                own = DROP
-            elif tag == "header":
-                own = HEADINGS_ONLY if any(t in ("article", "main") for t, _, _ in stack) else DROP
-            else:
+            _, node, keep, name, article = stack[-1]
+            own, label = KEEP, ""
+            if attrs.strip(" /"):
+                titled = tag in HEADINGS or tag == "section" and article == ARTICLES["article"]
+                own, label = _attributes(attrs, titled)
+            if tag in ("html", "body", "main"):
                 own = KEEP
+            elif tag in DROPPED_TAGS or tag == "header" and not article:
+                own = DROP
+            elif own in (NAMED, COMMENTS) and keep < DROP:
+                self.named.append((name, article > 0, own))
+                name = len(self.named) - 1
+                own = KEEP if name in misnamed else own
+            if tag == "header":
+                own = max(own, HEADINGS_ONLY)
             if not block and own == KEEP:
                 continue
             if not block:
@@ -122,9 +143,27 @@ class Page:
                 self.parents.append(node)
                 self.paths.append(">".join([*steps, tag + label]))
                 node = len(self.parents) - 1
-            stack.append((tag, node, max(keep, own)))
+            stack.append((tag, node, max(keep, own), name, max(article, ARTICLES.get(tag, 0))))
         flush()
 
+    def misnamed(self) -> frozenset[int]:
+        """Elements named like furniture that hold the article or most of the running text.
+
+        Where an article has text of its own, only elements inside it can be misnamed. Reader
+        comments may well be the longest text, so they count only if they hold the article.
+        """
+        free = sum(max(0, len(text) - 2 * linked) for _, text, linked in self.blocks)
+        total = free + sum(self.named_text.values())
+        found = set()
+        for name, (_, inside, kind) in enumerate(self.named):
+            article, other = self.named_text[name, True], self.named_text[name, False]
+            if (inside or not self.article_text) and (
+                    kind == NAMED and 2 * (article + other) > total or not inside and article > free):
+                while name >= 0:
+                    found.add(name)
+                    name = self.named[name][0]
+        return frozenset(found)
+
     def scores(self) -> list[float]:
         """Running text per container; what lies deeper counts half per level, up to two."""
         scores = [0.0] * len(self.parents)
@@ -149,25 +188,40 @@ class Page:
         return "\n".join(text for node, text, _ in self.blocks if inside[node])
 
 
-def _attributes(attrs: str) -> tuple[bool, str]:
-    """Whether attributes mark page furniture, and the generalised class label."""
-    furniture, label = False, ""
+def read_page(source: str | None) -> Page:
+    """A page, read again if names like furniture hid its article."""
+    page = Page(source or "")
+    misnamed = page.misnamed() if page.named else None
+    return Page(source or "", misnamed) if misnamed else page
+
+
+def _attributes(attrs: str, titled: bool) -> tuple[int, str]:
+    """What to keep of an element by its attributes, and the generalised class label.
+
+    The id of a ``titled`` element is made from its heading, so only reader comments go by it.
+    """
+    own, label = KEEP, ""
     for name, *values in ATTRIBUTE.findall(attrs):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden":
-            furniture |= name == "hidden" or value.lower() == "true"
+            own = DROP if name == "hidden" or value.lower() == "true" else own
             continue
-        furniture |= any(w.lower() in FURNITURE for w in WORD.findall(value))
+        if titled and name == "id":
+            own = max(own, COMMENTS if READERS.fullmatch(value) else KEEP)
+        elif READERS.search(value):
+            own = max(own, COMMENTS)
+        elif any(w.lower() in FURNITURE for w in WORD.findall(value)):
+            own = max(own, NAMED)
         if name == "class" and value.strip():
             label = "." + re.sub(r"\d+", "#", value.split()[0].replace(">", ""))
-    return furniture, label
+    return own, label
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: Counter = Counter()
         for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = Page(source.as_py() or "")
+            page = read_page(source.as_py())
             scores = page.scores()
             total = sum(scores)
             for path, score in zip(page.paths, scores):
@@ -181,7 +235,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [Page(source.as_py() or "").text(path)
+        texts = [read_page(source.as_py()).text(path)
                  for source, path in zip(batch.column("html"), batch.column("path").to_pylist())]
         yield pa.record_batch([batch.column("page_id"), batch.column("url"),
                                pa.array(texts, pa.string())], ["page_id", "url", "text"])

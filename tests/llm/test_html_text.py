@@ -1,6 +1,6 @@
 import pytest
 
-from chirpflow.llm.html_text import Page, main_text
+from chirpflow.llm.html_text import Page, main_text, read_page
 
 # Made-up page with every kind of furniture around an article.
 FULL = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style></head><body class="has-sidebar">
@@ -52,3 +52,25 @@ def test_odd_pages(make_pages):
 
 def test_unclosed_quotes_take_linear_time():
     assert Page("<a b='" * 20_000).blocks == []
+
+
+# Made-up pages whose articles stand in elements named like furniture.
+LONG = "Running text of the article. " * 9
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><p>{}</p></article><div class='sidebar'>Side</div></div>",
+    "<div class='elementor-widget-container'><p>{}</p></div><div class='ad'>Buy!</div>",
+    "<article><div class='entry share-enabled'><p>{}</p></div><div class='share'>Share</div></article>",
+    "<div class='comments-open'><article><p>{}</p></article></div><div id='comments'><p>{0}{0}</p></div>",
+    "<div class='post'><p>{}</p></div><div id='comments'><p>{0}{0}</p></div>",
+])
+def test_names_do_not_hide_the_article(page):
+    found = read_page("<body>" + page.replace("{}", "{0}").format(LONG) + "</body>")
+    assert [b[1] for b in found.blocks] == [LONG.strip()]
+
+
+def test_ids_made_from_headings():
+    found = read_page("<article><h2 id='share-prices'>Share prices</h2><p>Up.</p><section id='related-work'>"
+                      "<p>Others.</p></section><section id='comments'><p>Me too</p></section></article>")
+    assert [b[1] for b in found.blocks] == ["Share prices", "Up.", "Others."]
