@@ -1,8 +1,10 @@
 """Main text of web pages by paths that the pages of a host agree on.
 
-Every page's containers are scored by the running text they hold. Pages of one host vote
-with those scores on generalised tag-and-class paths, and each page is then read again at
-its host's winning path. A page without that path falls back to its own best container.
+Every page's containers are scored by the running text they hold, and its best one votes for its
+generalised tag-and-class path. A path that is the best on most pages that have it is an article
+path; a host has one or more per template. Each page is then read again at the article path that
+holds most of its text, widened to the article around it. A page without one, or whose best path
+is new to the host, is judged by its own text.
 """
 
 from __future__ import annotations
@@ -51,6 +53,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
                      "td": ("td", "th"), "th": ("td", "th")}
 PATH_LEVELS = 8
+LEAST_SHARE = 0.01  # of a host's pages that have a path, for the host to have a say on it
 ARTICLES = {"main": 1, "article": 2}
 KEEP, HEADINGS_ONLY, NAMED, COMMENTS, DROP = range(5)
 
@@ -64,6 +67,7 @@ class Page:
     def __init__(self, source: str, misnamed: frozenset[int] = frozenset()):
         self.parents, self.paths = [-1], [""]
         self.blocks: list[tuple[int, str, int]] = []
+        self.titled: set[int] = set()  # containers with a main heading of their own
         # Elements named like furniture: the one around, whether an article is, and the kind.
         self.named: list[tuple[int, bool, int]] = []
         self.named_text: Counter = Counter()
@@ -81,6 +85,8 @@ class Page:
                 heading = any(t[0] in HEADINGS for t in stack[-3:])
                 if words and (keep == KEEP or keep == HEADINGS_ONLY and heading):
                     self.blocks.append((node, words, linked))
+                    if any(t[0] == "h1" for t in stack[-3:]):
+                        self.titled.add(node)
                     self.article_text += max(0, len(words) - 2 * linked) * (article > 0)
                 elif words and name >= 0:
                     self.named_text[name, article > 0] += max(0, len(words) - 2 * linked)
@@ -176,12 +182,32 @@ class Page:
                 node = self.parents[node]
         return scores
 
-    def text(self, path: str | None) -> str:
-        """Blocks below every container at ``path``, or below the page's best container."""
-        chosen = {i for i, p in enumerate(self.paths) if i and p == path}
-        if not chosen:
-            scores = self.scores()
-            chosen = {max(range(len(scores)), key=scores.__getitem__)}
+    def shares(self) -> dict[str, float]:
+        """Score of every path that holds running text."""
+        shares: Counter = Counter()
+        for path, score in zip(self.paths, self.scores()):
+            if score:
+                shares[path] += score
+        return shares
+
+    def articles(self) -> list[int]:
+        """For every container the article around it, or else the main part or what is headed by an h1."""
+        around = [(0, 0, 0)]
+        for node in range(1, len(self.parents)):
+            article, main, titled = around[self.parents[node]]
+            tag = self.paths[node].rpartition(">")[2].partition(".")[0]
+            around.append((node if tag == "article" else article, node if tag == "main" else main,
+                           node if node in self.titled else titled))
+        return [article or main or titled or node for node, (article, main, titled) in enumerate(around)]
+
+    def text(self, known: dict[str, bool]) -> str:
+        """Blocks of the page's article; ``known`` tells whether the host's paths are article paths."""
+        shares = self.shares()
+        best = max(shares, key=shares.__getitem__, default="")
+        agreed = [p for p in shares if known.get(p, p == best)]
+        path = max(agreed, key=shares.__getitem__, default=best)
+        articles = self.articles()
+        chosen = {articles[i] for i, p in enumerate(self.paths) if p == path}
         inside = [0 in chosen]
         for node in range(1, len(self.parents)):
             inside.append(node in chosen or inside[self.parents[node]])
@@ -218,25 +244,26 @@ def _attributes(attrs: str, titled: bool) -> tuple[int, str]:
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host and path the pages that have it and those where it is the best; path "" is any page."""
     for batch in batches:
-        votes: Counter = Counter()
+        pages: Counter = Counter()
+        best: Counter = Counter()
         for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = read_page(source.as_py())
-            scores = page.scores()
-            total = sum(scores)
-            for path, score in zip(page.paths, scores):
-                if score:
-                    votes[host, path] += score / total
-        yield pa.record_batch([pa.array([k[0] for k in votes], pa.string()),
-                               pa.array([k[1] for k in votes], pa.string()),
-                               pa.array(list(votes.values()), pa.float64())],
-                              ["host", "path", "votes"])
+            shares = read_page(source.as_py()).shares()
+            pages.update((host, path) for path in ["", *shares])
+            if shares:
+                best[host, max(shares, key=shares.__getitem__)] += 1
+        yield pa.record_batch([pa.array([k[0] for k in pages], pa.string()),
+                               pa.array([k[1] for k in pages], pa.string()),
+                               pa.array(list(pages.values()), pa.int64()),
+                               pa.array([best[k] for k in pages], pa.int64())],
+                              ["host", "path", "pages", "best"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [read_page(source.as_py()).text(path)
-                 for source, path in zip(batch.column("html"), batch.column("path").to_pylist())]
+        texts = [read_page(source.as_py()).text(dict(known or ()))
+                 for source, known in zip(batch.column("html"), batch.column("known").to_pylist())]
         yield pa.record_batch([batch.column("page_id"), batch.column("url"),
                                pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -248,16 +275,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     white space folded. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and reader comments are left out; headings in an article's own header stay.
     A null or empty page, or one without text, gives an empty text. Pages without a
-    readable host vote together. Other columns are ignored and repeated rows stay.
+    readable host are judged one by one. Other columns are ignored and repeated rows stay.
 
     Votes are added up within each batch before the shuffle, so a host that owns much of
     the table costs no more than others.
     """
-    keyed = pages.select("page_id", "url", "html", F.coalesce(
-        F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
-    votes = (keyed.select("host", "html").mapInArrow(_votes, "host string, path string, votes double")
-             .groupBy("host", "path").agg(F.sum("votes").alias("votes")))
-    winners = staged(votes.groupBy("host").agg(
-        F.max(F.struct("votes", "path")).getField("path").alias("path")), "host-paths")
-    return (keyed.join(winners, "host", "left").select("page_id", "url", "html", "path")
+    keyed = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
+    votes = staged(keyed.where("host is not null").select("host", "html")
+                   .mapInArrow(_votes, "host string, path string, pages long, best long")
+                   .groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("best").alias("best"))
+                   .where("best > 0 or path = ''"), "host-votes")
+    hosts = votes.where("path = ''").select("host", F.col("pages").alias("all_pages"))
+    known = staged(votes.where("best > 0").join(hosts, "host")
+                   .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+                   .groupBy("host").agg(F.map_from_entries(F.collect_list(
+                       F.struct("path", F.expr("2 * best > pages")))).alias("known")), "host-paths")
+    return (keyed.join(known, "host", "left").select("page_id", "url", "html", "known")
             .mapInArrow(_texts, "page_id long, url string, text string"))

@@ -74,3 +74,19 @@ def test_ids_made_from_headings():
     found = read_page("<article><h2 id='share-prices'>Share prices</h2><p>Up.</p><section id='related-work'>"
                       "<p>Others.</p></section><section id='comments'><p>Me too</p></section></article>")
     assert [b[1] for b in found.blocks] == ["Share prices", "Up.", "Others."]
+
+
+def test_title_and_lead_stay_with_the_article(make_pages):
+    page = "<body><{0}><h1>Title</h1><div class='lead'>Lead</div><div class='body'>{1}</div></{0}><div>Box</div></body>"
+    rows = main_text(make_pages([(i, "http://a.example/", page.format(tag, LONG))
+                                 for i, tag in enumerate(["article", "main", "div"])])).collect()
+    assert [r.text for r in rows] == [f"Title\nLead\n{LONG.strip()}"] * 3
+
+
+def test_every_template_of_a_host_has_its_article(make_pages):
+    story, guide = "<div class='story'><p>{}</p></div>", "<div class='guide'><p>{}</p></div>"
+    pages = [(i, "http://a.example/", story.format(LONG)) for i in range(9)]
+    pages.append((9, "http://a.example/", guide.format(LONG) + story.format("Teaser")))
+    pages += [(i, None, story.format(LONG)) for i in range(10, 15)]
+    pages.append((15, None, guide.format(LONG) + story.format("Teaser")))
+    assert {r.text for r in main_text(make_pages(pages)).collect()} == {LONG.strip()}
