@@ -17,7 +17,7 @@ from chirpflow.llm.near_dedup import near_duplicates
 from chirpflow.llm.packing import pack_along_curve
 from chirpflow.llm.repeated_text import drop_repeated_text
 from chirpflow.llm.toxicity import fit_toxicity, toxicity_score
-from chirpflow.llm.warc import payload_digest, read_archive, write_archive
+from chirpflow.llm.warc import measured_payloads, read_archive, write_archive
 from chirpflow.session import fresh_dir
 
 
@@ -69,10 +69,8 @@ def warc_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to web archives and read back, with the size and digest of each payload."""
     folder = fresh_dir(spark, "archive")
     write_archive(read_corpus(spark, data_dir, "pages"), folder)
-    return read_archive(spark, folder).select(
-        "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
-        F.coalesce(payload_digest(F.col("payload")), "payload_digest").alias("payload_digest"),
-        "record_type", "refers_to")
+    return measured_payloads(read_archive(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,3 +167,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.max("about").alias("about"))
         .select("about.*", payload("segments", F.col("total").cast("double")).alias("found"))
         .withColumn("payload", F.expr("if(record_type = 'response', found, null)")).drop("found"))
+
+
+def measured_payloads(records: DataFrame) -> DataFrame:
+    """Records with ``payload_bytes`` and ``payload_digest`` of the payload that was read.
+
+    Only revisits, which have no payload of their own, keep the stated values; a response that
+    could not be put together has nulls.
+    """
+    revisit = F.col("record_type") == "revisit"
+    return records.withColumns({
+        "payload_bytes": F.when(revisit, F.col("payload_bytes")).otherwise(F.octet_length("payload")).cast("long"),
+        "payload_digest": F.when(revisit, F.col("payload_digest")).otherwise(payload_digest(F.col("payload")))})

@@ -1,7 +1,7 @@
 import base64
 import hashlib
 
-from chirpflow.llm.warc import payload_digest, read_archive, remove_chunks, write_archive
+from chirpflow.llm.warc import measured_payloads, payload_digest, read_archive, remove_chunks, write_archive
 from chirpflow.session import fresh_dir
 
 PAGES = "page_id long, url string, html string"
@@ -39,3 +39,16 @@ def test_broken_framing_gives_nothing():
     assert remove_chunks(b"3;x=y\r\nabc\r\n0\r\n\r\n") == b"abc"
     for broken in (b"", b"5\r\nabc", b"zz\r\nabc\r\n0\r\n\r\n", b"3\r\nabc\r\n"):
         assert remove_chunks(broken) is None
+
+
+def test_unreadable_response_has_no_size_or_digest(spark, tmp_path):
+    # Made-up records; the framing of the first body is deliberately cut short.
+    head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: {}\r\nPage-ID: {}\r\nPayload-Length: 3\r\n" \
+           "WARC-Payload-Digest: sha1:STATED\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    http = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    bodies = [("response", http + "3\r\nab"), ("revisit", http), ("response", http + "2\r\nab\r\n0\r\n\r\n")]
+    (tmp_path / "a.warc").write_bytes("".join(
+        head.format(kind, i, i, len(b), b) for i, (kind, b) in enumerate(bodies)).encode())
+    rows = sorted(measured_payloads(read_archive(spark, str(tmp_path))).collect())
+    digest = base64.b32encode(hashlib.sha1(b"ab").digest()).decode()
+    assert [(r.payload_bytes, r.payload_digest) for r in rows] == [(None, None), (3, "STATED"), (2, digest)]
