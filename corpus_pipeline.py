@@ -31,10 +31,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every near-duplicate group, the one with the smallest id."""
-    dropped = staged(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(),
-                     "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may repeat or be null; a null id comes last.
+    """
+    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_id"))
+    kept = staged(groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id")
+                  .agg(smallest.getField("row_id").alias("row_id")).select("row_id"), "near-kept")
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

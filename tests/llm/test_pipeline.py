@@ -4,7 +4,7 @@ import random
 import pytest
 
 from chirpflow.session import fresh_dir
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_near_copies
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark, make_docs):
@@ -35,3 +35,11 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, make_docs):
     assert left["exact_dedup"] == left["toxicity"] - {1, 300}
     assert left["near_dedup"] == left["exact_dedup"] - {302}
     assert left["mixing"] == left["near_dedup"] == left["packing"]
+
+
+def test_near_copies_are_dropped_by_row(spark, make_docs):
+    """Made-up documents, some of which share an id or have none."""
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    docs = make_docs([(5, a), (7, a + " end"), (7, b), (None, c), (None, c + " end"), (None, b + " end"), (8, None)])
+    left = drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in left) == [(0, "c"), (5, "a"), (7, "b"), (8, "-")]
