@@ -11,6 +11,7 @@ from chirpflow.llm.common import read_corpus
 from chirpflow.llm.exact_dedup import exact_duplicates
 from chirpflow.llm.fingerprint import compare_with_neighbours
 from chirpflow.llm.html_text import main_text
+from chirpflow.llm.license_notices import license_notices
 from chirpflow.llm.line_dedup import drop_repeated_lines
 from chirpflow.llm.mixing import mix_sources
 from chirpflow.llm.near_dedup import near_duplicates
@@ -88,3 +89,11 @@ def repeated_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from every document because an earlier one holds them."""
     return drop_repeated_text(read_corpus(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or grants by a notice, misspelled ones included."""
+    return license_notices(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_words", F.col("n_named").alias("n_base"), "first_word", "last_word",
+        F.array_join("named_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        "score", "notices")
