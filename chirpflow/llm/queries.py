@@ -17,8 +17,10 @@ from chirpflow.llm.mixing import mix_sources
 from chirpflow.llm.near_dedup import near_duplicates
 from chirpflow.llm.packing import pack_along_curve
 from chirpflow.llm.repeated_text import drop_repeated_text
+from chirpflow.llm.token_alignment import align_tokenizers
 from chirpflow.llm.toxicity import fit_toxicity, toxicity_score
 from chirpflow.llm.warc import measured_payloads, read_archive, write_archive
+from chirpflow.llm.whitening import fit_whitening, whiten
 from chirpflow.session import fresh_dir
 
 
@@ -97,3 +99,22 @@ def license_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_named").alias("n_base"), "first_word", "last_word",
         F.array_join("named_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
         "score", "notices")
+
+
+def token_alignment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two tokenizers laid over every document, their links weighed by the whole corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(read_corpus(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def whitening_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest directions of the table, scaled to variance one."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, components=4, scale=256)
+    explained = [] if model is None else model.explained.tolist()
+    return (whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"),
+                    F.lit(None if model is None else model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.array(*map(F.lit, explained)).cast("array<double>"), "i").alias("explained"),
+                    F.lit(None if model is None else model.identity_error).cast("double").alias("identity_error")))
