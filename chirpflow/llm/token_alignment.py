@@ -12,7 +12,7 @@ needs. No table of pairs has to fit into one task.
 from __future__ import annotations
 
 import hashlib
-import re
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.common import shuffle_width, staged
 
-BLOCK_BYTES = 8_000_000  # text per block of documents
-REMEMBERED_BYTES = 30_000_000  # words whose tokens a task remembers
-LONGEST_REMEMBERED = 40
+BLOCK_BYTES = 3_000_000  # text per block of documents
 FAN_IN = 16  # vectors, or as many counts, added up by one task of the tree
 
-# A single space between other characters: no token of either kind reaches across its left side.
-WORD_EDGE = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level tokenizers of this kind split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TOKENS_DDL = ("block long, doc_ids array<long>, a_sizes array<int>, b_sizes array<int>, "
               "a_ids binary, b_ids binary")
@@ -50,57 +48,38 @@ def visible_bytes() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """A byte-level and a sentence-piece tokenizer, with the bytes of their tokens.
-
-    Both treat a text word by word where single spaces part the words, so words are encoded
-    once and remembered within a bound of bytes.
-    """
+    """A byte-level and a sentence-piece tokenizer, with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, sentence_piece: str):
         import sentencepiece
-        from tokenizers import Tokenizer
-        self._a = Tokenizer.from_file(byte_level)
-        self._a.encode_special_tokens = True
-        self._b = sentencepiece.SentencePieceProcessor(model_file=sentence_piece)
+        import tiktoken
         letters = visible_bytes()
-        self.a_bytes = [bytes(map(letters.__getitem__, self._a.id_to_token(i))) for i in range(self._a.get_vocab_size())]
+        with open(byte_level, encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        special = {t["id"] for t in vocabulary["added_tokens"]}
+        # Ids rise in the order in which their tokens were merged, so they serve as ranks.
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary["model"]["vocab"].items()
+                 if i not in special}
+        self._a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._b = sentencepiece.SentencePieceProcessor(model_file=sentence_piece)
+        self.a_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_lengths[list(ranks.values())] = list(map(len, ranks))
         self.b_bytes = [bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i) else
                         self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self._b))]
-        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << 16:
+        self.b_lengths = np.array(list(map(len, self.b_bytes)))
+        if max(len(self.a_lengths), len(self.b_lengths)) > 1 << 16:
             raise ValueError("ids must fit into 16 bits")
-        self._words: dict[str, tuple[bytes, bytes] | None] = {}
-        self._size = 0
-
-    def _encode(self, word: str) -> tuple[bytes, bytes] | None:
-        """Ids of a word after a space; None if they do not give its bytes."""
-        a = self._a.encode(" " + word, add_special_tokens=False).ids
-        b = self._b.encode(word)
-        data = b" " + word.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-            return None
-        return np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()
 
-    def encode(self, text: str) -> tuple[bytes, bytes] | None:
-        """Ids of both tokenizers (16 bits each), or None if either does not give the text back."""
-        if not text:
-            return None
-        if self._size > REMEMBERED_BYTES:
-            self._words.clear()
-            self._size = 0
-        words = WORD_EDGE.split(text)
-        long: dict[str, tuple[bytes, bytes] | None] = {}
-        for word in set(words).difference(self._words):
-            if len(word) > LONGEST_REMEMBERED:
-                long[word] = self._encode(word)
-            else:
-                self._words[word] = self._encode(word)
-                self._size += 250 + 8 * len(word)
-        found = list(map(self._words.get, words)) if not long else [
-            long[w] if w in long else self._words[w] for w in words]
-        if None in found:
-            return None
-        a, b = zip(*found)
-        return b"".join(a), b"".join(b)
+    def encode(self, text: str) -> tuple[bytes, bytes]:
+        """Ids of both tokenizers (16 bits each); none if the second does not give the text back.
+
+        The first one always does.
+        """
+        b = self._b.encode(text) if text else []
+        if not text or b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
+            return b"", b""
+        a = self._a.encode_ordinary(" " + text)
+        return np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()
 
 
 def _encode(byte_level: str, sentence_piece: str):
@@ -109,7 +88,7 @@ def _encode(byte_level: str, sentence_piece: str):
         ids, found, size = [], [], 0
 
         def block() -> pa.RecordBatch:
-            a, b = zip(*(f or (b"", b"") for f in found))
+            a, b = zip(*found)
             columns = [[uuid.uuid4().int >> 65], [ids], [[len(x) // 2 for x in a]],
                        [[len(x) // 2 for x in b]], [b"".join(a)], [b"".join(b)]]
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
@@ -343,7 +322,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, sentence_piece: str) -> D
     spark = docs.sparkSession
     width = shuffle_width(spark)
     tokenizers = TokenizerPair(byte_level, sentence_piece)
-    lengths = tuple(np.array([len(x) for x in side]) for side in (tokenizers.a_bytes, tokenizers.b_bytes))
+    lengths = tokenizers.a_lengths, tokenizers.b_lengths
     tokens = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                     .mapInArrow(_encode(byte_level, sentence_piece), TOKENS_DDL), "tokens")
     counted = staged(tokens.select("block", "a_ids", "b_ids").mapInArrow(_count(lengths, width), COUNTS_DDL),
