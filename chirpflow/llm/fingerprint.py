@@ -23,16 +23,20 @@ from chirpflow.llm.common import shuffle_width
 KEPT_HASHES = 64
 
 
-def phrases(text: str, known: set[str]) -> set[str]:
-    """Phrases of ``text`` that a parse which already knows ``known`` adds."""
+def phrases(text: str, known: set[str], phrase: str = "") -> tuple[set[str], str]:
+    """Phrases that a parse adds which already knows ``known`` and goes on from an open ``phrase``.
+
+    Also returns the phrase that is open at the end, so a text gives the same phrases however it is
+    cut into pieces.
+    """
     met = known.copy()
-    add, phrase = met.add, ""
+    add = met.add
     for char in text:
         phrase += char
         if phrase not in met:
             add(phrase)
             phrase = ""
-    return met - known
+    return met - known, phrase
 
 
 def smallest_hashes(found: set[str]) -> np.ndarray:
@@ -66,17 +70,17 @@ def from_text(fingerprint: str) -> np.ndarray:
 
 
 class _Parsed:
-    """A text parsed in two parts, so that a version with another ending shares the first."""
+    """A text whose parse can go on from two thirds of it with another ending."""
 
     def __init__(self, doc_id, text: str):
         self.doc_id, self.text = doc_id, text
         self.kept = len(text) - len(text) // 3
-        self.start = phrases(text[:self.kept], set())
+        self.start, self.open = phrases(text[:self.kept], set())
         self.start_hashes = smallest_hashes(self.start)
         self.hashes = self._ending(text[self.kept:])
 
     def _ending(self, ending: str) -> np.ndarray:
-        return merged(self.start_hashes, smallest_hashes(phrases(ending, self.start)))
+        return merged(self.start_hashes, smallest_hashes(phrases(ending, self.start, self.open)[0]))
 
     def with_ending_of(self, other: str) -> tuple[str, np.ndarray]:
         ending = other[:len(self.text) // 3]
