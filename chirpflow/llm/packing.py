@@ -26,8 +26,8 @@ from chirpflow.llm.common import shuffle_width
 HASH_BINS = 1024
 DIMENSIONS = 3
 BITS = 16
-# Words whose ids a Python worker remembers; the tokenizer treats words one by one.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a task remembers (about 50 MB); the tokenizer treats words one by one.
+REMEMBERED_WORDS = 250_000
 SHORTEST_TAIL = 64
 
 PIECES_DDL = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
@@ -142,11 +142,6 @@ class WordTokenizer:
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
 
 
-@functools.cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def tail_lengths(left: int, shortest: int = SHORTEST_TAIL) -> list[int]:
     """Cut what remains of a token stream into powers of two, which need no padding.
 
@@ -162,7 +157,7 @@ def tail_lengths(left: int, shortest: int = SHORTEST_TAIL) -> list[int]:
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer_path: str, length: int,
           end_id: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = word_tokenizer(tokenizer_path)
+    tokenizer = WordTokenizer(tokenizer_path)
     task = TaskContext.get()
     sequence = (task.partitionId() if task else 0) << 33
     names = [part.split()[0] for part in PIECES_DDL.split(", ")]

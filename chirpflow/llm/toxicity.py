@@ -32,7 +32,7 @@ FEATURES = 1 << 16  # subsequences are hashed to this many weights
 SPAN = 6
 DECAY = 0.7
 OFFSETS = list(itertools.combinations(range(1, SPAN), 3))
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000  # about 30 MB
 # Characters that stand in for letters.
 STAND_INS = str.maketrans("013457@$!|", "oieastasil")
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
@@ -142,7 +142,7 @@ class ToxicityModel:
         return np.bincount(which, weight * self.weights[code], minlength=len(words))
 
     def scorer(self) -> Callable[[pd.Series], pd.Series]:
-        """Scores of texts; remembers the values of words within one Python worker."""
+        """Scores of texts; remembers the values of words within one task."""
         known: dict[str, float] = {}
 
         def score(texts: pd.Series) -> pd.Series:

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from chirpflow.llm.packing import hilbert_key, pack_along_curve, tail_lengths, word_tokenizer
+from chirpflow.llm.packing import WordTokenizer, hilbert_key, pack_along_curve, tail_lengths
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def test_word_by_word_ids_equal_whole_text_ids(vocabulary):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(vocabulary)
     for text in ODD_TEXTS:
-        assert (word_tokenizer(vocabulary).ids(text or "").tolist()
+        assert (WordTokenizer(vocabulary).ids(text or "").tolist()
                 == whole.encode(text or "", add_special_tokens=False).ids), text
 
 
