@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.cards import extended_card
-from chirpflow.operators import (audience, deletions, graph, history, langid, profiles, ranking,
-                                 reports, retweets, sketches, tweets)
+from chirpflow.operators import (audience, circles, communities, coordination, deletions, graph, history, langid,
+                                 mentions, profiles, ranking, reports, retweets, sketches, tweets)
+from chirpflow.operators.search import SearchIndex
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.cards import (CARD_BOUNDARY, append_compact_cards, export_cards, export_per_user,
                                    read_cards, write_run_summary)
@@ -265,3 +266,26 @@ def retweet_components_query(spark, data_dir):
 
 def detect_language_query(spark, data_dir):
     return langid.detect_language(archive_tweets(spark, data_dir))
+
+
+def search_archive_query(spark, data_dir):
+    """The texts of the most retweeted tweets, searched for in an index of the archive."""
+    archive = archive_tweets(spark, data_dir)
+    queries = ranking.top_tweets(archive, 10).where("text is not null").select(F.col("tweet_id").alias("query_id"), "text")
+    return SearchIndex(spark, fresh_dir(spark, "search-index")).build(archive).search(queries, 10)
+
+
+def retweet_circles_query(spark, data_dir):
+    return circles.retweet_circles(archive_tweets(spark, data_dir))
+
+
+def coordinated_accounts_query(spark, data_dir):
+    return coordination.coordinated_accounts(archive_tweets(spark, data_dir))
+
+
+def mention_network_query(spark, data_dir):
+    return mentions.mention_network(archive_tweets(spark, data_dir), _all_snapshots(spark, data_dir))
+
+
+def retweet_communities_query(spark, data_dir):
+    return communities.retweet_communities(archive_tweets(spark, data_dir))

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chirpflow.operators import ingest
+from chirpflow.operators.active_users import ActiveUsers
 from chirpflow.operators.dedup import dedup_tweets
 from chirpflow.operators.deletions import deletion_audit
 from chirpflow.operators.incremental import IncrementalIngest
@@ -109,3 +110,18 @@ def incremental_ingest_query(spark, data_dir):
 def deletion_audit_query(spark, data_dir):
     return deletion_audit(read_status_deletions(spark, data_dir), archive_tweets(spark, data_dir),
                           ingest.ingest_tweets(read_capture(spark, data_dir)))
+
+
+def audience_by_span_query(spark, data_dir):
+    """Distinct users per language and span of hours; the capture is added in two batches."""
+    users = ActiveUsers(spark, fresh_dir(spark, "active-users"))
+    capture = read_capture(spark, data_dir)
+    for half in (capture.where("line_id % 2 = 0"), capture.where("line_id % 2 = 1")):
+        users.add(ingest.ingest_tweets(half))
+    return users.spans()
+
+
+def event_moments_query(spark, data_dir):
+    path = fresh_dir(spark, "moments")
+    jobs.write_event_moments(read_capture(spark, data_dir), path)
+    return spark.read.parquet(path)

@@ -11,6 +11,7 @@ Command line::
     python -m chirpflow.plans.jobs top-tweets-of-top-users INPUT OUTPUT [K N]
     python -m chirpflow.plans.jobs author-reports INPUT OUTPUT_FOLDER [K N]
     python -m chirpflow.plans.jobs export-all-languages INPUT OUTPUT_FOLDER
+    python -m chirpflow.plans.jobs event-moments INPUT OUTPUT
 
 INPUT is a capture table (``*.parquet``) or JSON-lines text files. With ``--strict``
 before the command, a malformed line or unusable value stops the job instead of being
@@ -28,7 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.cards import basic_card, extended_card
+from chirpflow.operators.dedup import dedup_tweets
 from chirpflow.operators.ingest import ingest_tweets, ingest_tweets_extended
+from chirpflow.operators.moments import event_moments
 from chirpflow.operators.reports import report_first_retweeted, report_top_retweeted
 from chirpflow.operators.tweets import filter_language
 from chirpflow.session import build_session, staging_scope
@@ -53,9 +56,9 @@ def language_export(spark: SparkSession, capture: DataFrame, folder: str, lang:
     ``<folder>/<lang>`` or the summary's folder exists or the two would overlap.
     """
     if summary_path:
-        export = os.path.join(folder, lang)
-        if (os.path.normpath(export) + "/").startswith(os.path.normpath(summary_path) + "/"):
-            raise ValueError(f"the summary path {summary_path} holds the export")
+        export, summary = (os.path.normpath(p) + "/" for p in (os.path.join(folder, lang), summary_path))
+        if export.startswith(summary) or summary.startswith(export):
+            raise ValueError(f"the summary path {summary_path} and the export would share a folder")
         if path_exists(spark, summary_path):
             raise FileExistsError(summary_path)
     started = time.perf_counter_ns()
@@ -125,7 +128,14 @@ def author_report_files(capture: DataFrame, folder: str, k: int = 10, n: int = 1
     return cards
 
 
-def export_all_languages(capture: DataFrame, folder: str) -> DataFrame:
+def write_event_moments(capture: DataFrame, output: str, on_error: str = "drop") -> None:
+    """Write the bursts of all hashtags of a capture as a Parquet table; fail if ``output`` exists."""
+    tweets = stage_table(dedup_tweets(ingest_tweets_extended(capture, on_error=on_error))
+                         .select("timestamp_ms", "text", "retweeted_tweet_id"), "event-tweets")
+    event_moments(tweets).write.mode("errorifexists").parquet(output)
+
+
+def export_all_languages(capture: DataFrame, folder: str, on_error: str = "drop") -> DataFrame:
     """Write every tweet's card into ``<folder>/lang=<value>``; return counts per lang.
 
     An empty language goes to ``lang=(empty)``; one that starts with a bracket gets a
@@ -135,7 +145,7 @@ def export_all_languages(capture: DataFrame, folder: str) -> DataFrame:
     the staged tweets. Each task writes one file per language it holds, so a dominant
     language is written by every task rather than funnelled into one.
     """
-    tweets = stage_table(ingest_tweets(capture), "parsed-capture")
+    tweets = stage_table(ingest_tweets(capture, on_error=on_error), "parsed-capture")
     folder_name = (F.when(F.col("lang") == "", "(empty)")
                    .when(F.col("lang").startswith("("), F.concat(F.lit("("), "lang")).otherwise(F.col("lang")))
     (tweets.select(folder_name.alias("lang"), basic_card().alias("card"))
@@ -179,8 +189,11 @@ def _run(spark: SparkSession, command: str, args: list[str], on_error: str) -> i
         author_report_files(read_capture_any(spark, source), folder, k, n, on_error)
     elif command == "export-all-languages":
         source, folder = args[:2]
-        for row in export_all_languages(read_capture_any(spark, source), folder).toLocalIterator():
+        for row in export_all_languages(read_capture_any(spark, source), folder, on_error).toLocalIterator():
             print(f"{row.lang}\t{row.tweet_count}")
+    elif command == "event-moments":
+        source, output = args[:2]
+        write_event_moments(read_capture_any(spark, source), output, on_error)
     else:
         print(__doc__)
         return 2
