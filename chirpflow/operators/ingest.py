@@ -262,3 +262,15 @@ def ingest_strict(capture: DataFrame) -> DataFrame:
     lenient mode.
     """
     return ingest_tweets_extended(capture, on_error="fail")
+
+
+def stop_at_offenders(lines: DataFrame) -> DataFrame:
+    """The lines as they are, in a plan that fails at the first one a strict run must not skip.
+
+    Works on streams and needs no pass of its own; blank lines and objects missing a key pass.
+    """
+    others = [c for c in lines.columns if c != "value"]
+    value = F.col("value")
+    offends = ~F.col("accepted") & rejection_reason(value).isin("not_object", "bad_value", "bad_retweet")
+    stop = F.raise_error(F.concat(F.lit("not a usable tweet: "), F.substring(value, 1, 200))).cast("boolean")
+    return (_flag_lines(lines, others).where(F.when(offends, stop).otherwise(F.lit(True))).select(*lines.columns))

@@ -12,6 +12,7 @@ Command line::
     python -m chirpflow.plans.jobs author-reports INPUT OUTPUT_FOLDER [K N]
     python -m chirpflow.plans.jobs export-all-languages INPUT OUTPUT_FOLDER
     python -m chirpflow.plans.jobs event-moments INPUT OUTPUT
+    python -m chirpflow.plans.jobs load-archives ARCHIVE_FOLDER OUTPUT
 
 INPUT is a capture table (``*.parquet``) or JSON-lines text files. With ``--strict``
 before the command, a malformed line or unusable value stops the job instead of being
@@ -25,19 +26,21 @@ import sys
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.cards import basic_card, extended_card
 from chirpflow.operators.dedup import dedup_tweets
-from chirpflow.operators.ingest import ingest_tweets, ingest_tweets_extended
+from chirpflow.operators.ingest import ingest_tweets, ingest_tweets_extended, stop_at_offenders
 from chirpflow.operators.moments import event_moments
 from chirpflow.operators.reports import report_first_retweeted, report_top_retweeted
 from chirpflow.operators.tweets import filter_language
+from chirpflow.schema import EXTENDED_COLUMNS
 from chirpflow.session import build_session, staging_scope
 from chirpflow.sinks.cards import export_cards, stage_table, write_per_user, write_run_summary
 from chirpflow.sinks.fs import path_exists
 from chirpflow.sources.capture import read_capture_any
+from chirpflow.sources.tar_archives import damaged_members, read_archives
 
 
 @dataclass
@@ -128,6 +131,24 @@ def author_report_files(capture: DataFrame, folder: str, k: int = 10, n: int = 1
     return cards
 
 
+def load_archives(spark: SparkSession, folder: str, output: str, on_error: str = "drop") -> DataFrame:
+    """Load the tweets of compressed tar archives into a Parquet table; return the damaged members.
+
+    The table has the ten tweet columns with ``member`` and ``line_no``. Fails if ``output`` exists. The
+    archives are only read a second time if the write has met a damaged member.
+    """
+    lines = read_archives(spark, folder)
+    seen = Observation("damaged-members")
+    watched = lines.observe(seen, F.count("damage").alias("damaged"))
+    # Damaged members end in a row without a value, which is no line.
+    capture = watched.where("damage is null").select("member", "line_no", "value")
+    capture = stop_at_offenders(capture) if on_error == "fail" else capture
+    (ingest_tweets_extended(capture, keep=["member", "line_no"]).select("member", "line_no", *EXTENDED_COLUMNS)
+     .write.mode("errorifexists").parquet(output))
+    damaged = damaged_members(lines)
+    return stage_table(damaged, "damaged-members") if seen.get.get("damaged") else damaged.limit(0)
+
+
 def write_event_moments(capture: DataFrame, output: str, on_error: str = "drop") -> None:
     """Write the bursts of all hashtags of a capture as a Parquet table; fail if ``output`` exists."""
     tweets = stage_table(dedup_tweets(ingest_tweets_extended(capture, on_error=on_error))
@@ -194,6 +215,10 @@ def _run(spark: SparkSession, command: str, args: list[str], on_error: str) -> i
     elif command == "event-moments":
         source, output = args[:2]
         write_event_moments(read_capture_any(spark, source), output, on_error)
+    elif command == "load-archives":
+        folder, output = args[:2]
+        for row in load_archives(spark, folder, output, on_error).toLocalIterator():
+            print(f"{row.archive}: {row.member} broke off after {row.lines_read} lines ({row.damage})")
     else:
         print(__doc__)
         return 2
