@@ -19,7 +19,7 @@ from chirpflow.operators.tweet_archive import merge_capture
 from chirpflow.plans import jobs
 from chirpflow.plans.archive_queries import archive_tweets
 from chirpflow.session import fresh_dir
-from chirpflow.sinks.cards import read_cards, stage_table
+from chirpflow.sinks.cards import read_cards, stage_result
 from chirpflow.sources.capture import read_capture, read_capture_lines, scan_lines
 from chirpflow.sources.tables import read_status_deletions
 
@@ -73,15 +73,13 @@ def language_export_query(spark, data_dir):
 
 def most_retweeted_report_query(spark, data_dir):
     # The report has at most k x n rows; it is staged once, then written as cards.
-    report = stage_table(jobs.most_retweeted_report(read_capture(spark, data_dir), 10, 10),
-                         "report")
+    report = stage_result(spark, "report", lambda: jobs.most_retweeted_report(read_capture(spark, data_dir), 10, 10))
     jobs.write_report(report, fresh_dir(spark, "report-cards"))
     return report
 
 
 def top_tweets_of_top_users_query(spark, data_dir):
-    report = stage_table(jobs.top_tweets_of_top_users(read_capture(spark, data_dir), 10, 10),
-                         "report")
+    report = stage_result(spark, "report", lambda: jobs.top_tweets_of_top_users(read_capture(spark, data_dir), 10, 10))
     jobs.write_report(report, fresh_dir(spark, "report-cards"))
     return report
 

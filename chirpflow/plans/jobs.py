@@ -37,7 +37,8 @@ from chirpflow.operators.reports import report_first_retweeted, report_top_retwe
 from chirpflow.operators.tweets import filter_language
 from chirpflow.schema import EXTENDED_COLUMNS
 from chirpflow.session import build_session, staging_scope
-from chirpflow.sinks.cards import export_cards, stage_table, write_per_user, write_run_summary
+from chirpflow.sinks.cards import (export_cards, stage_result, stage_table, write_per_user,
+                                   write_run_summary)
 from chirpflow.sinks.fs import path_exists
 from chirpflow.sources.capture import read_capture_any
 from chirpflow.sources.tar_archives import damaged_members, read_archives
@@ -125,8 +126,8 @@ def author_report_files(capture: DataFrame, folder: str, k: int = 10, n: int = 1
     folder.
     """
     # At most k x n cards, staged so that the report is not worked out again for the caller.
-    cards = stage_table(most_retweeted_report(capture, k, n, on_error=on_error)
-                        .select("user_id", "pos", "card"), "report")
+    cards = stage_result(capture.sparkSession, "report", lambda: most_retweeted_report(
+        capture, k, n, on_error=on_error).select("user_id", "pos", "card"))
     write_per_user(cards, folder)
     return cards
 
@@ -151,9 +152,10 @@ def load_archives(spark: SparkSession, folder: str, output: str, on_error: str =
 
 def write_event_moments(capture: DataFrame, output: str, on_error: str = "drop") -> None:
     """Write the bursts of all hashtags of a capture as a Parquet table; fail if ``output`` exists."""
-    tweets = stage_table(dedup_tweets(ingest_tweets_extended(capture, on_error=on_error))
-                         .select("timestamp_ms", "text", "retweeted_tweet_id"), "event-tweets")
-    event_moments(tweets).write.mode("errorifexists").parquet(output)
+    with staging_scope(capture.sparkSession):
+        tweets = stage_table(dedup_tweets(ingest_tweets_extended(capture, on_error=on_error))
+                             .select("timestamp_ms", "text", "retweeted_tweet_id"), "event-tweets")
+        event_moments(tweets).write.mode("errorifexists").parquet(output)
 
 
 def export_all_languages(capture: DataFrame, folder: str, on_error: str = "drop") -> DataFrame:
@@ -166,12 +168,16 @@ def export_all_languages(capture: DataFrame, folder: str, on_error: str = "drop"
     the staged tweets. Each task writes one file per language it holds, so a dominant
     language is written by every task rather than funnelled into one.
     """
-    tweets = stage_table(ingest_tweets(capture, on_error=on_error), "parsed-capture")
     folder_name = (F.when(F.col("lang") == "", "(empty)")
                    .when(F.col("lang").startswith("("), F.concat(F.lit("("), "lang")).otherwise(F.col("lang")))
-    (tweets.select(folder_name.alias("lang"), basic_card().alias("card"))
-     .write.partitionBy("lang").mode("errorifexists").text(folder))
-    return tweets.groupBy("lang").agg(F.count(F.lit(1)).alias("tweet_count"))
+
+    def export() -> DataFrame:
+        tweets = stage_table(ingest_tweets(capture, on_error=on_error), "parsed-capture")
+        (tweets.select(folder_name.alias("lang"), basic_card().alias("card"))
+         .write.partitionBy("lang").mode("errorifexists").text(folder))
+        return tweets.groupBy("lang").agg(F.count(F.lit(1)).alias("tweet_count"))
+
+    return stage_result(capture.sparkSession, "language-counts", export)
 
 
 def main(argv: list[str]) -> int:

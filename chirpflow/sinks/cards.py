@@ -7,13 +7,14 @@ folders are written by Spark tasks in parallel; no row passes through the driver
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.cards import (RULE_58, RULE_62, basic_card, compact_card,
                                        extended_card, summary_text)
-from chirpflow.session import fresh_dir
+from chirpflow.session import fresh_dir, staging_scope
 
 # How a written card starts. Every card ends with a rule and blank lines.
 CARD_START = RULE_62 + "\n* TweetID: "
@@ -96,5 +97,13 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the table that ``build`` returns, and remove what was staged on the way to it."""
+    path = fresh_dir(spark, label)
+    with staging_scope(spark):
+        build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 __all__ = ["export_cards", "append_compact_cards", "export_per_user", "write_per_user", "write_run_summary",
-           "read_cards", "stage_table"]
+           "read_cards", "stage_result", "stage_table"]

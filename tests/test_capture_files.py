@@ -12,7 +12,9 @@ import tarfile
 
 import pytest
 
+from chirpflow.plans import capture_queries as cq
 from chirpflow.plans import jobs
+from chirpflow.session import shared_dir
 from chirpflow.sources.tar_archives import damaged_members, read_archives
 from chirpflow.streaming.hashtags import text_stream
 from chirpflow.streaming.live_report import live_most_retweeted, read_live_report
@@ -119,3 +121,16 @@ def test_summary_stays_out_of_the_export(spark, scratch_dir, summary):
     with pytest.raises(ValueError):
         jobs.language_export(spark, capture, scratch_dir, "es", os.path.normpath(os.path.join(scratch_dir, summary)))
     assert os.listdir(scratch_dir) == []
+
+
+def test_reports_leave_no_parsed_copy(spark, odd_dir):
+    folder = shared_dir(spark).removeprefix("file:")
+
+    def copies():
+        return {name for name in os.listdir(folder) if name.startswith(("parsed-capture", "event-tweets"))}
+
+    before = copies()
+    for query in (cq.most_retweeted_report_query, cq.top_tweets_of_top_users_query, cq.author_report_files_query,
+                  cq.export_all_languages_query, cq.event_moments_query):
+        assert query(spark, odd_dir).count() > 0
+    assert copies() == before
