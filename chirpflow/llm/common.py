@@ -22,6 +22,15 @@ def staged(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are staged.
+
+    Spark deletes them when the driver collects its garbage, which a driver with little to do may not
+    do for half an hour, while every large step leaves files the size of the corpus.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of partitions for explicit repartitioning: the session's own setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

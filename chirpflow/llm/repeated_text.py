@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.common import shuffle_width, staged, text_bytes
+from chirpflow.llm.common import free_shuffles, shuffle_width, staged, text_bytes
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.fs import remove_tree
 
@@ -287,6 +287,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                     "shared-anchors")
     # The anchors of all texts take most of the disk and are not read again.
     remove_tree(docs.sparkSession, sets_path)
+    free_shuffles(docs.sparkSession)
     passages = (source.select("place", "mark", "data").join(wanted, ["place", "mark"])
                 .select("place", "mark", "data", "anchors")
                 .mapInArrow(_passages, "anchor long, place long, mark binary, start long, passage binary"))
@@ -297,6 +298,8 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
         F.min("place").alias("first"),
         F.collect_set(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("ranges")), "repeated-ranges")
 
+    free_shuffles(docs.sparkSession)
+
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(data: pd.Series, spans: pd.Series, later: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(*row) for row in zip(data, spans, later)],
