@@ -75,16 +75,21 @@ class RunLengthIndex:
         order, length, halves = np.argsort(key, kind="stable"), 7, None
         changed = np.r_[False, (key[order][1:] != key[order][:-1]) | ~inside[order][1:]]
         while True:
-            rank = np.empty_like(key)
+            rank = np.empty(len(text), np.int64)
             rank[order] = np.cumsum(changed)
             if length == HALF:
                 halves = rank
             if length >= HALF and rank[order[-1]] == len(rank) - 1:
                 break
-            after = np.r_[rank[length:], np.full(min(length, len(rank)), -1)][:len(rank)] + 1
-            key = rank * (len(rank) + 1) + after
-            order = np.argsort(key)
-            changed = np.r_[False, key[order][1:] != key[order][:-1]]
+            # Only suffixes that share their rank with a neighbour are sorted further.
+            tied = np.flatnonzero(~changed | np.r_[~changed[1:], False])
+            suffix = order[tied]
+            ahead = suffix + length
+            after = np.where(ahead < len(rank), rank[np.minimum(ahead, len(rank) - 1)], -1) + 1
+            key = rank[suffix] * (len(rank) + 1) + after
+            by_key = np.argsort(key)
+            order[tied], key = suffix[by_key], key[by_key]
+            changed[tied] = np.r_[tied[:1] > 0, key[1:] != key[:-1]]
             length *= 2
         ahead = np.minimum(order + MATCH - HALF, len(text) - 1)
         same = (halves[order][1:] == halves[order][:-1]) & (halves[ahead][1:] == halves[ahead][:-1])
@@ -98,17 +103,18 @@ class RunLengthIndex:
         self.base[by_letter] = np.cumsum(lengths[by_letter]) - lengths[by_letter]
         first = np.minimum.reduceat(owner[order], groups)
         self.sample = first[np.searchsorted(groups, self.starts, "right") - 1]
+        self.run_of = np.repeat(np.arange(len(self.starts)), lengths)
 
     def first_owners(self) -> np.ndarray:
         """Per passage (row) and byte, the first owner of the 50 bytes from there."""
         found = np.full((len(self.sizes), self.sizes.max()), np.iinfo(np.int64).max)
         rows, active = np.arange(len(self.sizes)), np.arange(len(self.sizes))
-        run = np.searchsorted(self.starts, rows, "right") - 1
+        run = self.run_of[rows]
         for step in range(1, self.sizes.max() + 1):
             going = self.sizes[active] >= step
             active, rows, run = active[going], rows[going], run[going]
             rows = self.base[run] + rows - self.starts[run]
-            run = np.searchsorted(self.starts, rows, "right") - 1
+            run = self.run_of[rows]
             if step >= MATCH:
                 found[active, self.sizes[active] - step] = self.sample[run]
         return found
