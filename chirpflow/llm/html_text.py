@@ -47,6 +47,10 @@ FURNITURE = frozenset(
     "menu modal nav navbar navigation newsletter notice notification pager pagination paywall popup "
     "promo promotion recommended related replies reply search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription toolbar".split())
+# Those of them that may also name what a part of an article is about.
+TOPICS = frozenset("advertising disclaimer menu navigation newsletter notification recommended related replies reply "
+                   "search share sharing social sponsor subscription".split())
+RUNNING_TEXT = 100  # characters outside links that tell such a part from a list of links or buttons
 # Names of reader comments, which may be longer than the article.
 READERS = re.compile(r"(?<!\S)(?:comments?|reply|replies|disqus)(?![a-z])", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -55,7 +59,7 @@ CLOSED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr"
 PATH_LEVELS = 8
 LEAST_SHARE = 0.01  # of a host's pages that have a path, for the host to have a say on it
 ARTICLES = {"main": 1, "article": 2}
-KEEP, HEADINGS_ONLY, NAMED, COMMENTS, DROP = range(5)
+KEEP, HEADINGS_ONLY, TOPIC, NAMED, COMMENTS, DROP = range(6)
 
 
 class Page:
@@ -68,6 +72,7 @@ class Page:
         self.parents, self.paths = [-1], [""]
         self.blocks: list[tuple[int, str, int]] = []
         self.titled: set[int] = set()  # containers with a main heading of their own
+        self.titles: list[int] = []  # blocks that are main headings
         # Elements named like furniture: the one around, whether an article is, and the kind.
         self.named: list[tuple[int, bool, int]] = []
         self.named_text: Counter = Counter()
@@ -87,6 +92,7 @@ class Page:
                     self.blocks.append((node, words, linked))
                     if any(t[0] == "h1" for t in stack[-3:]):
                         self.titled.add(node)
+                        self.titles.append(len(self.blocks) - 1)
                     self.article_text += max(0, len(words) - 2 * linked) * (article > 0)
                 elif words and name >= 0:
                     self.named_text[name, article > 0] += max(0, len(words) - 2 * linked)
@@ -134,7 +140,7 @@ class Page:
                 own = KEEP
             elif tag in DROPPED_TAGS or tag == "header" and not article:
                 own = DROP
-            elif own in (NAMED, COMMENTS) and keep < DROP:
+            elif own in (TOPIC, NAMED, COMMENTS) and keep < DROP:
                 self.named.append((name, article > 0, own))
                 name = len(self.named) - 1
                 own = KEEP if name in misnamed else own
@@ -156,7 +162,8 @@ class Page:
         """Elements named like furniture that hold the article or most of the running text.
 
         Where an article has text of its own, only elements inside it can be misnamed. Reader
-        comments may well be the longest text, so they count only if they hold the article.
+        comments may well be the longest text, so they count only if they hold the article. A part of an
+        article whose name may be its topic is misnamed if it has running text.
         """
         free = sum(max(0, len(text) - 2 * linked) for _, text, linked in self.blocks)
         total = free + sum(self.named_text.values())
@@ -164,7 +171,8 @@ class Page:
         for name, (_, inside, kind) in enumerate(self.named):
             article, other = self.named_text[name, True], self.named_text[name, False]
             if (inside or not self.article_text) and (
-                    kind == NAMED and 2 * (article + other) > total or not inside and article > free):
+                    kind != COMMENTS and 2 * (article + other) > total or not inside and article > free
+                    or kind == TOPIC and article >= RUNNING_TEXT):
                 while name >= 0:
                     found.add(name)
                     name = self.named[name][0]
@@ -211,7 +219,12 @@ class Page:
         inside = [0 in chosen]
         for node in range(1, len(self.parents)):
             inside.append(node in chosen or inside[self.parents[node]])
-        return "\n".join(text for node, text, _ in self.blocks if inside[node])
+        kept = [i for i, (node, *_) in enumerate(self.blocks) if inside[node]]
+        # A title in a box of its own belongs to the article, and so does unlinked text from there to it.
+        before = [i for i in self.titles if kept and i < kept[0]]
+        if before and not set(self.titles).intersection(kept):
+            kept = [before[-1], *(i for i in range(before[-1] + 1, kept[0]) if not self.blocks[i][2]), *kept]
+        return "\n".join(self.blocks[i][1] for i in kept)
 
 
 def read_page(source: str | None) -> Page:
@@ -236,8 +249,9 @@ def _attributes(attrs: str, titled: bool) -> tuple[int, str]:
             own = max(own, COMMENTS if READERS.fullmatch(value) else KEEP)
         elif READERS.search(value):
             own = max(own, COMMENTS)
-        elif any(w.lower() in FURNITURE for w in WORD.findall(value)):
-            own = max(own, NAMED)
+        else:
+            named = FURNITURE.intersection(map(str.lower, WORD.findall(value)))
+            own = max(own, NAMED if named - TOPICS else TOPIC if named else KEEP)
         if name == "class" and value.strip():
             label = "." + re.sub(r"\d+", "#", value.split()[0].replace(">", ""))
     return own, label

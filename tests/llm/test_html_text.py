@@ -90,3 +90,22 @@ def test_every_template_of_a_host_has_its_article(make_pages):
     pages += [(i, None, story.format(LONG)) for i in range(10, 15)]
     pages.append((15, None, guide.format(LONG) + story.format("Teaser")))
     assert {r.text for r in main_text(make_pages(pages)).collect()} == {LONG.strip()}
+
+
+def test_title_and_opening_in_boxes_of_their_own(spark):
+    body = "".join(f"<p>{LONG} {i}</p>" for i in range(4))
+    page = (f"<body><div class='top'><h1>Title</h1></div><div class='intro'><p>Opening words.</p></div>"
+            f"<div><a href='/'>All news</a></div><div class='body'>{body}</div></body>")
+    assert read_page(page).text({}) == "\n".join(["Title", "Opening words.", *(f"{LONG} {i}" for i in range(4))])
+
+
+def test_parts_of_an_article_named_by_their_topic(spark):
+    parts = "".join(f"<div class='{name}'><h2>{name}</h2><p>{LONG}</p></div>" for name in (
+        "related-work", "social-impact", "search-engines"))
+    links = "<div class='related-posts'><h3>More</h3><ul><li><a href='/a'>Another story with a long title</a></li></ul></div>"
+    page = f"<body><article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p>{parts}{links}</article></body>"
+    assert read_page(page).text({}).split("\n") == ["Title", LONG, LONG, *(
+        x for name in ("related-work", "social-impact", "search-engines") for x in (name, LONG))]
+
+
+LONG = "This sentence is made up for the test and runs on for a good while, so that it counts as running text."
