@@ -172,17 +172,51 @@ def toxicity_score(model: ToxicityModel, text) -> F.Column:
     return scored(text)
 
 
+def toxic_words(sample: DataFrame) -> tuple[dict[str, float], DataFrame]:
+    """Words that explain why the sample's documents (``id``, ``toxic``, ``words``) are toxic.
+
+    Every toxic document names the one word that tells it best from clean ones, if that word's share of
+    toxic documents is higher than chance allows among all words. Documents explained that way leave, and
+    the others are looked at again. So a word that merely keeps company with an insult isn't taken for
+    one. Returns the named words with the number of documents that named them, and a table of all words
+    (``word``) beyond chance.
+    """
+    words = sample.select(F.explode("words").alias("word")).agg(F.count_distinct("word")).first()[0]
+    limit = 2 * float(np.log(max(words, 2)))
+    left, named = sample, {}
+    suspects = sample.sparkSession.createDataFrame([], "word string")
+    while True:
+        n, toxic = left.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        if not toxic:
+            return named, suspects
+        share, base = F.col("hits") / F.col("n"), toxic / n
+        clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
+        strong = staged(
+            left.select("toxic", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits")).where(share > base)
+            .select("word", (F.col("n") * (share * F.log(share / base) + clean_part)).alias("evidence"))
+            .where(F.col("evidence") > limit), "toxic-words")
+        best = staged(left.where("toxic = 1").select("id", F.explode("words").alias("word")).join(strong, "word")
+                      .groupBy("id").agg(F.max(F.struct("evidence", "word")).alias("best"))
+                      .select("id", "best.word"), "toxic-votes")
+        votes = best.groupBy("word").count().collect()
+        if not votes:
+            return named, suspects
+        for word, count in votes:
+            named[word] = named.get(word, 0.0) + count
+        suspects = suspects.union(strong.select("word"))
+        left = left.join(best.select("id"), "id", "left_anti")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
                  sample_words: int = 20_000, landmarks: int = 256,
                  cost: float = 10.0) -> ToxicityModel:
     """Train on documents whose ``doc_id`` has a 0/1 ``toxic`` in ``labels``.
 
-    The fit uses at most ``sample_docs`` labelled documents, chosen by a hash of their id,
-    and at most ``sample_words`` words of either kind. A word is taken as toxic when its
-    share of toxic documents is higher than chance allows among all words seen. Clean words
-    that the first machine finds toxic are added before it is trained again. Null labels are
-    skipped; an id labelled twice counts as toxic if any label says so. Without labelled
-    documents of both kinds every text scores 0.
+    The fit uses at most ``sample_docs`` labelled documents, chosen by a hash of their id, and at most
+    ``sample_words`` clean words besides the most toxic-looking word of each clean document, which are
+    added before the machine is trained again. Null labels are skipped; an id labelled twice counts as
+    toxic if any label says so. Without labelled documents of both kinds every text scores 0.
     """
     nothing = ToxicityModel(np.zeros(FEATURES, np.float32))
     chosen = staged(labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
@@ -196,56 +230,54 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
 
     # The sample has a fixed bound, so it is sent to the documents and not they to it.
     sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                    .select("toxic", plain_words("text").alias("words")), "toxic-sample")
+                    .select(F.monotonically_increasing_id().alias("id"), "toxic", plain_words("text").alias("words")),
+                    "toxic-sample")
     n, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
         return nothing
-    share = F.col("hits") / F.col("n")
-    base = toxic / n
-    counts = staged(
-        sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"))
-        .withColumn("evidence", F.when(share > base, F.col("n") * (
-            share * F.log(share / base) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base)))
-            .otherwise(0.0))).otherwise(0.0)), "toxic-words")
-    clean = counts.where(share <= base)
-    toxic_words = (counts.where(F.col("evidence") > 2 * float(np.log(max(counts.count(), 2))))
-                   .orderBy(F.desc("evidence"), "word").limit(sample_words).collect())
-    bad, hits = [r.word for r in toxic_words], [float(r.hits) for r in toxic_words]
-    good = [r.word for r in clean.orderBy(F.xxhash64("word"), "word").limit(sample_words)
-            .select("word").collect()]
+    bad, suspects = toxic_words(sample)
+    good = {r.word: 1.0 for r in sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.avg("toxic").alias("share")).where(F.col("share") <= toxic / n)
+            .orderBy(F.xxhash64("word"), "word").limit(sample_words).select("word").collect()}
     if not bad or not good:
         return nothing
-    toxic_marks = list(bad)
+    insults = sorted(bad, key=lambda w: (-bad[w], w))
+    examples = [(w, bad[w]) for w in insults]
     # Each toxic word also stands disguised, with a letter put in at any place.
     letters = np.random.default_rng(1)
-    for word, n_hits in list(zip(bad, hits)):
-        for at in range(1, len(word)):
-            bad.append(word[:at] + chr(97 + letters.integers(26)) + word[at:])
-            hits.append(n_hits / len(word) / 2)
-    marks = toxic_marks[:landmarks // 2] + good[:landmarks // 2]
-    values, vectors = np.linalg.eigh(kernel_with(marks, marks))
-    kept = values > 1e-6 * values.max()
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-
-    def fit() -> ToxicityModel:
-        x = kernel_with(bad + good, marks) @ whiten
-        y = np.array([1.0] * len(bad) + [-1.0] * len(good))
-        # A toxic word weighs as much as the documents it marks.
-        weight = cost * np.concatenate([hits, np.ones(len(good))])
+    examples += [(w[:at] + chr(97 + letters.integers(26)) + w[at:], bad[w] / len(w) / 2)
+                 for w in insults for at in range(1, len(w))]
+
+    def fit(clean_marks: list[str]) -> ToxicityModel:
+        marks = insults[:landmarks // 2]
+        marks += clean_marks[:landmarks - len(marks)]
+        values, vectors = np.linalg.eigh(kernel_with(marks, marks))
+        kept = values > 1e-6 * values.max()
+        whiten = vectors[:, kept] / np.sqrt(values[kept])
+        x = kernel_with([w for w, _ in examples] + list(good), marks) @ whiten
+        y = np.repeat([1.0, -1.0], [len(examples), len(good)])
+        # A word weighs as much as the documents it stands for.
+        weight = cost * np.array([c for _, c in examples] + list(good.values()))
         w = whiten @ linear_svm(x, y, weight)
         which, code, part = subsequences(marks)
         return ToxicityModel(np.bincount(code, part * w[which], minlength=FEATURES)
                              .astype(np.float32))
 
-    def values_of(model: ToxicityModel, words):
-        return F.pandas_udf(lambda s: pd.Series(model.word_values(list(s))), DoubleType())(words)
-
-    model = fit()
-    hard = (clean.withColumn("value", values_of(model, F.col("word")))
-            .orderBy(F.desc("value"), "word").limit(sample_words // 4).select("word").collect())
-    good = list(dict.fromkeys(good + [r.word for r in hard]))
-    model = fit()
+    first = fit(list(good))
+
+    @F.pandas_udf("word string, value double")
+    def worst_word(documents: pd.Series) -> pd.DataFrame:
+        def worst(words):
+            values = first.word_values(list(words))
+            return (words[values.argmax()], values.max()) if len(words) else (None, 0.0)
+        return pd.DataFrame([worst(words) for words in documents], columns=["word", "value"])
+
+    hard = (sample.where("toxic = 0").select(worst_word("words").alias("worst")).select("worst.*")
+            .where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value"))
+            .join(suspects, "word", "left_anti").orderBy(F.desc("value"), "word").collect())
+    ordinary = list(good)
+    good |= {r.word: float(r.n) for r in hard}
+    model = fit(list(dict.fromkeys([r.word for r in hard[:3 * landmarks // 8]] + ordinary)))
 
     @F.pandas_udf(DoubleType())
     def worst(documents: pd.Series) -> pd.Series:
