@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from chirpflow.llm.toxicity import document_words, fit_toxicity, kernel_with, toxicity_score
+from chirpflow.llm.toxicity import document_words, fit_toxicity, kernel_with, toxic_words, toxicity_score
 
 CLEAN = ("river stone quiet garden window yellow market winter summer letter simple number "
          "people forest bridge silver candle morning evening kitchen").split()
@@ -55,3 +55,13 @@ def test_without_labels_nothing_is_toxic(spark, make_docs):
     model = fit_toxicity(make_docs(["a b"]), none)
     assert scores(make_docs, model, ["a b", None]) == pytest.approx([0, 0], abs=1e-6)
     assert make_docs([]).select(toxicity_score(model, "text")).count() == 0
+
+
+def test_words_that_keep_company_with_an_insult_are_not_named(spark):
+    """Made-up bags of words: "escort" stands only beside the insult "grumblor"."""
+    rows = [(i, 1, ["grumblor", "river"] + ["escort"] * (i % 2)) for i in range(40)]
+    rows += [(i, 1, ["snotwick", "stone"]) for i in range(40, 60)]
+    rows += [(i, 0, ["river", "stone", "garden"]) for i in range(60, 400)]
+    named, suspects = toxic_words(spark.createDataFrame(rows, "id long, toxic int, words array<string>"))
+    assert named == {"grumblor": 40, "snotwick": 20}
+    assert {r.word for r in suspects.collect()} == {"grumblor", "snotwick", "escort"}
