@@ -269,11 +269,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
     def worst_word(documents: pd.Series) -> pd.DataFrame:
         def worst(words):
             values = first.word_values(list(words))
-            return (words[values.argmax()], values.max()) if len(words) else (None, 0.0)
+            return words[values.argmax()], values.max()
         return pd.DataFrame([worst(words) for words in documents], columns=["word", "value"])
 
-    hard = (sample.where("toxic = 0").select(worst_word("words").alias("worst")).select("worst.*")
-            .where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value"))
+    hard = (sample.where("toxic = 0 and size(words) > 0").select(worst_word("words").alias("worst"))
+            .select("worst.*").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value"))
             .join(suspects, "word", "left_anti").orderBy(F.desc("value"), "word").collect())
     ordinary = list(good)
     good |= {r.word: float(r.n) for r in hard}
