@@ -6,11 +6,13 @@ are linked in the whole corpus is counted in dense vectors: the distinct id pair
 parts by their second id, every part builds a minimal perfect hash over its pairs, and the counts
 of all blocks of documents are added up as vectors indexed by that hash, tree-wise. A second pass
 over the stored tokens aligns the documents again and looks up the counts that their block
-needs. No table of pairs has to fit into one task.
+needs. No table of pairs has to fit into one task, and tokens are kept per document, so that no row
+is larger than one.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import uuid
@@ -19,19 +21,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.llm.common import shuffle_width, staged
 
 BLOCK_BYTES = 3_000_000  # text per block of documents
+ALIGNED = 250  # documents aligned at once
 FAN_IN = 16  # vectors, or as many counts, added up by one task of the tree
 
 # How byte-level tokenizers of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TOKENS_DDL = ("block long, doc_ids array<long>, a_sizes array<int>, b_sizes array<int>, "
-              "a_ids binary, b_ids binary")
+TOKENS_DDL = "block long, doc_id long, a_ids binary, b_ids binary"
 COUNTS_DDL = "part int, block long, pairs binary, counts binary"
 RESULT_DDL = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
               "groups_sha256 string")
@@ -82,30 +85,23 @@ class TokenizerPair:
         return np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()
 
 
-def _encode(byte_level: str, sentence_piece: str):
+def _encode(byte_level: str, sentence_piece: str, block_bytes: int):
+    """Tokens of every document; neighbours share a block until it holds enough text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = TokenizerPair(byte_level, sentence_piece)
-        ids, found, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            a, b = zip(*found)
-            columns = [[uuid.uuid4().int >> 65], [ids], [[len(x) // 2 for x in a]],
-                       [[len(x) // 2 for x in b]], [b"".join(a)], [b"".join(b)]]
-            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()),
-                pa.binary(), pa.binary()))], [c.split()[0] for c in TOKENS_DDL.split(", ")])
-
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        block, size = uuid.uuid4().int >> 65, 0
+        for batch in (b.slice(at, ALIGNED) for b in batches for at in range(0, len(b), ALIGNED)):
+            blocks, found = [], []
+            for text in batch.column(1):
                 text = text.as_py() or ""
-                ids.append(doc_id)
+                blocks.append(block)
                 found.append(tokenizers.encode(text))
                 size += len(text) + 100
-                if size > BLOCK_BYTES:
-                    yield block()
-                    ids, found, size = [], [], 0
-        if ids:
-            yield block()
+                if size > block_bytes:
+                    block, size = uuid.uuid4().int >> 65, 0
+            yield pa.record_batch([pa.array(blocks, pa.int64()), batch.column(0),
+                                   *(pa.array(ids, pa.binary()) for ids in zip(*found))],
+                                  [c.split()[0] for c in TOKENS_DDL.split(", ")])
     return encode
 
 
@@ -137,26 +133,39 @@ class Alignment:
         return codes
 
 
-def _ids(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_py(), "<u2")
+def _ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2")
 
 
 def _count(lengths: tuple[np.ndarray, np.ndarray], width: int):
     """Each block's distinct pairs and their counts, dealt to parts by the second tokenizer's id."""
+    def dealt(block: int, links: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(links), return_counts=True)
+        part = (pairs >> np.uint32(16)) % np.uint32(width)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(width + 1))
+        used = np.flatnonzero(np.diff(edges))
+        rows = [order[edges[i]:edges[i + 1]] for i in used]
+        return pa.record_batch([
+            pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()),
+            pa.array([pairs[r].tobytes() for r in rows], pa.binary()),
+            pa.array([counts[r].astype("<u4").tobytes() for r in rows], pa.binary())],
+            ["part", "block", "pairs", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, a, b in zip(*batch.columns):
-                pairs, counts = np.unique(Alignment(_ids(a), _ids(b), *lengths).pairs, return_counts=True)
-                part = (pairs >> np.uint32(16)) % np.uint32(width)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(width + 1))
-                used = np.flatnonzero(np.diff(edges))
-                rows = [order[edges[i]:edges[i + 1]] for i in used]
-                yield pa.record_batch([
-                    pa.array(used, pa.int32()), pa.array([block.as_py()] * len(used), pa.int64()),
-                    pa.array([pairs[r].tobytes() for r in rows], pa.binary()),
-                    pa.array([counts[r].astype("<u4").tobytes() for r in rows], pa.binary())],
-                    ["part", "block", "pairs", "counts"])
+        block, links = None, []
+        for batch in (b.slice(at, ALIGNED) for b in batches for at in range(0, len(b), ALIGNED)):
+            blocks = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            for begin, end in zip(edges, edges[1:]):
+                if blocks[begin] != block:
+                    if links:
+                        yield dealt(block, links)
+                    block, links = int(blocks[begin]), []
+                a, b = (_ids(batch.column(i).slice(begin, end - begin)) for i in (1, 2))
+                links.append(Alignment(a, b, *lengths).pairs)
+        if links:
+            yield dealt(block, links)
     return count
 
 
@@ -276,32 +285,39 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array([signed[places].tobytes()], pa.binary())], ["block", "pairs", "counts"])
 
 
+@functools.cache
+def _marked_ids(n: int) -> np.ndarray:
+    """Every id below ``n`` as written before each of the four marks."""
+    return np.array([str(i).encode() + m for i in range(n) for m in (b",", b"|", b",", b";")], object)
+
+
 def _look_up(lengths: tuple[np.ndarray, np.ndarray]):
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = [b",", b"|", b",", b";"]
-        texts = np.array([str(i).encode() + m for i in range(max(map(len, lengths))) for m in marks], object)
-        for batch in batches:
-            for _, doc_ids, a_sizes, b_sizes, a, b, answers in zip(*batch.columns):
-                a_sizes, b_sizes = a_sizes.values.to_numpy(), b_sizes.values.to_numpy()
-                aligned = Alignment(_ids(a), _ids(b), *lengths)
-                answers = answers.as_py() or []
-                pairs = np.frombuffer(b"".join(x["pairs"] for x in answers), np.uint32)
-                counts = np.frombuffer(b"".join(x["counts"] for x in answers), np.int64)
-                order = np.argsort(pairs)
-                counts = counts[order][np.searchsorted(pairs[order], aligned.pairs)] if len(pairs) else np.zeros(0, np.int64)
-                # A document's links and groups are those up to its last token.
-                a_to, b_to = np.cumsum(a_sizes), np.cumsum(b_sizes)
-                until = np.r_[0, aligned.a_ends][a_to]
-                links = np.searchsorted(aligned.ends, until, "right")
-                groups = np.searchsorted(aligned.group_ends, until, "right")
-                best, total = np.r_[0, np.cumsum(counts < 0)][links], np.r_[0, np.cumsum(np.abs(counts))][links]
-                codes = aligned.groups_text()
-                digests = []
-                for begin, end in zip(np.r_[0, (a_to + b_to)[:-1]].tolist(), (a_to + b_to).tolist()):
-                    digests.append(hashlib.sha256(b"".join(texts[codes[begin:end]].tolist())[:-1]).hexdigest() if end > begin else "")
-                columns = [a_sizes, b_sizes, *(np.diff(x, prepend=0) for x in (groups, links, best, total))]
-                yield pa.record_batch([doc_ids.values, *(pa.array(c, pa.int64()) for c in columns), pa.array(digests)],
-                                      [c.split()[0] for c in RESULT_DDL.split(", ")])
+    """The result rows of one block's documents, from their tokens and the counts of the block's pairs."""
+    def aligned_rows(docs: pa.Table, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        a_sizes, b_sizes = (pc.binary_length(docs[c]).to_numpy() // 2 for c in ("a_ids", "b_ids"))
+        aligned = Alignment(_ids(docs["a_ids"]), _ids(docs["b_ids"]), *lengths)
+        counts = counts[np.searchsorted(pairs, aligned.pairs)]
+        # A document's links and groups are those up to its last token.
+        a_to, b_to = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        until = np.r_[0, aligned.a_ends][a_to]
+        links = np.searchsorted(aligned.ends, until, "right")
+        groups = np.searchsorted(aligned.group_ends, until, "right")
+        best, total = np.r_[0, np.cumsum(counts < 0)][links], np.r_[0, np.cumsum(np.abs(counts))][links]
+        codes, texts = aligned.groups_text(), _marked_ids(max(map(len, lengths)))
+        digests = []
+        for begin, end in zip(np.r_[0, (a_to + b_to)[:-1]].tolist(), (a_to + b_to).tolist()):
+            digests.append(hashlib.sha256(b"".join(texts[codes[begin:end]].tolist())[:-1]).hexdigest() if end > begin else "")
+        columns = [a_sizes, b_sizes, *(np.diff(x, prepend=0) for x in (groups, links, best, total))]
+        return pa.record_batch([docs["doc_id"].combine_chunks(), *(pa.array(c, pa.int64()) for c in columns),
+                                pa.array(digests, pa.string())], [c.split()[0] for c in RESULT_DDL.split(", ")])
+
+    def look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs = np.frombuffer(b"".join(answers["pairs"].to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
+        order = np.argsort(pairs)
+        pairs, counts = pairs[order], counts[order]
+        return pa.Table.from_batches([aligned_rows(docs.slice(at, ALIGNED), pairs, counts)
+                                      for at in range(0, len(docs), ALIGNED)])
     return look_up
 
 
@@ -324,7 +340,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, sentence_piece: str) -> D
     tokenizers = TokenizerPair(byte_level, sentence_piece)
     lengths = tokenizers.a_lengths, tokenizers.b_lengths
     tokens = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                    .mapInArrow(_encode(byte_level, sentence_piece), TOKENS_DDL), "tokens")
+                    .mapInArrow(_encode(byte_level, sentence_piece, BLOCK_BYTES), TOKENS_DDL), "tokens")
     counted = staged(tokens.select("block", "a_ids", "b_ids").mapInArrow(_count(lengths, width), COUNTS_DDL),
                      "pair-counts")
     distinct = staged(counted.select("part", "pairs").repartition(width, "part").sortWithinPartitions("part")
@@ -345,8 +361,6 @@ def align_tokenizers(docs: DataFrame, byte_level: str, sentence_piece: str) -> D
     heads = distinct.join(vectors, "part").select("part", F.lit(None).cast("long").alias("block"), "pairs", "vector")
     answers = (heads.union(counted.select("part", "block", "pairs", F.lit(None).cast("binary")))
                .repartition(width, "part").sortWithinPartitions("part", "block")
-               .mapInArrow(_answers, "block long, pairs binary, counts binary")
-               .groupBy("block").agg(F.collect_list(F.struct("pairs", "counts")).alias("answers")))
-    return (tokens.join(answers, "block", "left")
-            .select("block", "doc_ids", "a_sizes", "b_sizes", "a_ids", "b_ids", "answers")
-            .mapInArrow(_look_up(lengths), RESULT_DDL))
+               .mapInArrow(_answers, "block long, pairs binary, counts binary"))
+    return (tokens.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(_look_up(lengths), RESULT_DDL))

@@ -87,3 +87,18 @@ def test_tree_of_vectors(make_docs, files, monkeypatch):
     texts = [f"one and the same sentence {i % 3}" for i in range(40)]
     found = {r.doc_id: tuple(r)[1:] for r in ta.align_tokenizers(make_docs(texts), *files).collect()}
     assert [found[i] for i in range(len(texts))] == plain_alignment(texts, files)
+
+
+def test_tokens_are_kept_per_document(make_docs, files, monkeypatch):
+    """However much text a block holds, no stored row is larger than one document."""
+    kept, staged = {}, ta.staged
+
+    def watched(df, label):
+        kept[label] = staged(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(ta, "staged", watched)
+    texts = [f"a text of its own {i}" for i in range(600)]
+    found = {r.doc_id: tuple(r)[1:] for r in ta.align_tokenizers(make_docs(texts), *files).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_alignment(texts, files)
+    assert max(len(r.a_ids) for r in kept["tokens"].select("a_ids").collect()) <= 2 * max(n_a for n_a, *_ in found.values())
