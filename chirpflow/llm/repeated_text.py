@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.common import free_shuffles, shuffle_width, staged, text_bytes
+from chirpflow.llm.common import short_lived_shuffles, shuffle_width, staged, text_bytes
 from chirpflow.session import fresh_dir
 from chirpflow.sinks.fs import remove_tree
 
@@ -287,24 +287,24 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                .repartition(width, "part").mapInArrow(_shared, "chunk long, shared binary")
                .groupBy("chunk").agg(F.collect_list("shared").alias("answers")))
     # Of equal texts only the earliest is searched; the later ones go as a whole.
-    wanted = staged(sets.join(answers, "chunk").select("places", "marks", "sizes", "anchors", "answers")
-                    .mapInArrow(_wanted, "place long, mark binary, anchors binary")
-                    .groupBy("mark").agg(F.min("place").alias("place"), F.first("anchors").alias("anchors")),
-                    "shared-anchors")
+    with short_lived_shuffles(docs.sparkSession):
+        wanted = staged(sets.join(answers, "chunk").select("places", "marks", "sizes", "anchors", "answers")
+                        .mapInArrow(_wanted, "place long, mark binary, anchors binary")
+                        .groupBy("mark").agg(F.min("place").alias("place"), F.first("anchors").alias("anchors")),
+                        "shared-anchors")
     # The anchors of all texts take most of the disk and are not read again.
     remove_tree(docs.sparkSession, sets_path)
-    free_shuffles(docs.sparkSession)
     passages = (source.select("place", "mark", "data").join(wanted, ["place", "mark"])
                 .select("place", "mark", "data", "anchors")
                 .mapInArrow(_passages, "anchor long, place long, mark binary, start long, passage binary"))
     repeats = (passages.repartition(width, "anchor").sortWithinPartitions("anchor")
                .mapInArrow(_repeats, "place long, mark binary, begin long, end long"))
     nothing = F.lit(None).cast("long")
-    ranges = staged(repeats.union(wanted.select("place", "mark", nothing, nothing)).groupBy("mark").agg(
-        F.min("place").alias("first"),
-        F.collect_set(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("ranges")), "repeated-ranges")
-
-    free_shuffles(docs.sparkSession)
+    with short_lived_shuffles(docs.sparkSession):
+        ranges = staged(repeats.union(wanted.select("place", "mark", nothing, nothing)).groupBy("mark").agg(
+            F.min("place").alias("first"),
+            F.collect_set(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("ranges")),
+            "repeated-ranges")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(data: pd.Series, spans: pd.Series, later: pd.Series) -> pd.DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+from chirpflow.llm import repeated_text
 from chirpflow.llm.repeated_text import drop_repeated_text
 
 
@@ -31,3 +32,22 @@ def test_repeated_rows_null_ids_and_empty_table(make_docs):
     rows = drop_repeated_text(make_docs([(1, "a" * 60), (1, "a" * 60), (None, "b" * 60), (2, "b" * 60)])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 0), (1, 0), (2, 60)]
     assert drop_repeated_text(make_docs([])).count() == 0
+
+
+def shuffle_files(spark):
+    found = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (found.apply(i).getName() for i in range(found.size())) if name.startswith("shuffle_")}
+
+
+def test_finished_steps_leave_no_shuffle_files(spark, make_docs, monkeypatch):
+    """Each step shuffles about the whole corpus, so the files of one must be gone when the next begins."""
+    before, left, staged = shuffle_files(spark), [], repeated_text.staged
+
+    def watched(*args):
+        result = staged(*args)
+        left.append(shuffle_files(spark) - before)
+        return result
+
+    monkeypatch.setattr(repeated_text, "staged", watched)
+    drop_repeated_text(make_docs(["one and the same sentence, " * 4 + str(i) for i in range(20)]))
+    assert left == [set()] * 3
