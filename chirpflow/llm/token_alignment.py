@@ -7,7 +7,7 @@ parts by their second id, every part builds a minimal perfect hash over its pair
 of all blocks of documents are added up as vectors indexed by that hash, tree-wise. A second pass
 over the stored tokens aligns the documents again and looks up the counts that their block
 needs. No table of pairs has to fit into one task, and tokens are kept per document, so that no row
-is larger than one.
+is larger than one. They are compressed, since they are stored once and shuffled once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ FAN_IN = 16  # vectors, or as many counts, added up by one task of the tree
 # How byte-level tokenizers of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TOKENS_DDL = "block long, doc_id long, a_ids binary, b_ids binary"
+TOKENS_DDL = "block long, doc_id long, n_a long, n_b long, a_ids binary, b_ids binary"
 COUNTS_DDL = "part int, block long, pairs binary, counts binary"
 RESULT_DDL = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
               "groups_sha256 string")
@@ -85,56 +84,78 @@ class TokenizerPair:
         return np.array(a, "<u2").tobytes(), np.array(b, "<u2").tobytes()
 
 
+def _packed(ids: bytes, codec: pa.Codec) -> bytes:
+    """Compressed ids, or the ids themselves where that is no shorter."""
+    packed = codec.compress(ids, asbytes=True)
+    return packed if len(packed) < len(ids) else ids
+
+
 def _encode(byte_level: str, sentence_piece: str, block_bytes: int):
     """Tokens of every document; neighbours share a block until it holds enough text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = TokenizerPair(byte_level, sentence_piece)
+        tokenizers, codec = TokenizerPair(byte_level, sentence_piece), pa.Codec("zstd", 1)
         block, size = uuid.uuid4().int >> 65, 0
         for batch in (b.slice(at, ALIGNED) for b in batches for at in range(0, len(b), ALIGNED)):
             blocks, found = [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 blocks.append(block)
-                found.append(tokenizers.encode(text))
+                a, b = tokenizers.encode(text)
+                found.append((len(a) // 2, len(b) // 2, _packed(a, codec), _packed(b, codec)))
                 size += len(text) + 100
                 if size > block_bytes:
                     block, size = uuid.uuid4().int >> 65, 0
-            yield pa.record_batch([pa.array(blocks, pa.int64()), batch.column(0),
-                                   *(pa.array(ids, pa.binary()) for ids in zip(*found))],
+            kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary()
+            yield pa.record_batch([pa.array(blocks, pa.int64()), batch.column(0), *map(pa.array, zip(*found), kinds)],
                                   [c.split()[0] for c in TOKENS_DDL.split(", ")])
     return encode
 
 
+def _before(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place."""
+    return np.cumsum(flags) - flags
+
+
 class Alignment:
     """Links and groups of a block's tokens; both sides cover the same bytes, document by document."""
 
     def __init__(self, a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        a_ends, b_ends = np.cumsum(a_lengths[a], dtype=np.int64), np.cumsum(b_lengths[b], dtype=np.int64)
+        self.a, self.b = a, b
+        self.a_ends, b_ends = np.cumsum(a_lengths[a], dtype=np.int64), np.cumsum(b_lengths[b], dtype=np.int64)
+        # Tokens that end at each byte: 1 of the first tokenizer, 2 of the second, 3 of both.
+        marks = np.zeros(self.a_ends[-1] + 1 if len(a) else 0, np.uint8)
+        marks[self.a_ends] = 1
+        marks[b_ends] += 2
         # Two tokens that overlap do so from one end of any token to the next.
-        self.a, self.b, self.a_ends, self.b_ends = a, b, a_ends, b_ends
-        self.ends = np.union1d(a_ends, b_ends)
-        self.pairs = (b[np.searchsorted(b_ends, self.ends)].astype(np.uint32) << np.uint32(16)
-                      | a[np.searchsorted(a_ends, self.ends)])
-        self.group_ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        self.ends = np.flatnonzero(marks)
+        marks = marks[self.ends]
+        self.a_last, self.b_last, self.both = (marks & 1).astype(bool), marks > 1, marks == 3
+        self.pairs = (b[_before(self.b_last)].astype(np.uint32) << np.uint32(16)) | a[_before(self.a_last)]
+        self.group_ends = self.ends[self.both]
 
     def groups_text(self) -> np.ndarray:
         """Every token's id in the order of the groups, with the mark that follows it.
 
         Marks: 0 "," 1 "|" for the first tokenizer, 2 "," 3 ";" for the second.
         """
-        a_group, b_group = (np.searchsorted(self.group_ends, ends) for ends in (self.a_ends, self.b_ends))
-        n = len(self.group_ends)
+        group, n = _before(self.both), len(self.group_ends)
+        a_group, b_group = group[self.a_last], group[self.b_last]
         a_counts, b_counts = np.bincount(a_group, minlength=n), np.bincount(b_group, minlength=n)
         codes = np.empty(len(self.a) + len(self.b), np.int64)
-        last = np.isin(self.a_ends, self.group_ends)
+        last = self.both[self.a_last]
         codes[np.arange(len(self.a)) + (np.cumsum(b_counts) - b_counts)[a_group]] = self.a.astype(np.int64) * 4 + last
-        last = np.isin(self.b_ends, self.group_ends)
+        last = self.both[self.b_last]
         codes[np.arange(len(self.b)) + np.cumsum(a_counts)[b_group]] = self.b.astype(np.int64) * 4 + 2 + last
         return codes
 
 
-def _ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2")
+def _ids(docs: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of both tokenizers, each over all documents."""
+    codec = pa.Codec("zstd")
+    return tuple(np.frombuffer(b"".join(
+        data if len(data) == 2 * n else codec.decompress(data, 2 * n, asbytes=True)
+        for data, n in zip(docs[ids].to_pylist(), docs[size].to_pylist())), "<u2")
+        for ids, size in (("a_ids", "n_a"), ("b_ids", "n_b")))
 
 
 def _count(lengths: tuple[np.ndarray, np.ndarray], width: int):
@@ -162,8 +183,7 @@ def _count(lengths: tuple[np.ndarray, np.ndarray], width: int):
                     if links:
                         yield dealt(block, links)
                     block, links = int(blocks[begin]), []
-                a, b = (_ids(batch.column(i).slice(begin, end - begin)) for i in (1, 2))
-                links.append(Alignment(a, b, *lengths).pairs)
+                links.append(Alignment(*_ids(batch.slice(begin, end - begin)), *lengths).pairs)
         if links:
             yield dealt(block, links)
     return count
@@ -294,8 +314,8 @@ def _marked_ids(n: int) -> np.ndarray:
 def _look_up(lengths: tuple[np.ndarray, np.ndarray]):
     """The result rows of one block's documents, from their tokens and the counts of the block's pairs."""
     def aligned_rows(docs: pa.Table, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        a_sizes, b_sizes = (pc.binary_length(docs[c]).to_numpy() // 2 for c in ("a_ids", "b_ids"))
-        aligned = Alignment(_ids(docs["a_ids"]), _ids(docs["b_ids"]), *lengths)
+        a_sizes, b_sizes = (docs[c].to_numpy() for c in ("n_a", "n_b"))
+        aligned = Alignment(*_ids(docs), *lengths)
         counts = counts[np.searchsorted(pairs, aligned.pairs)]
         # A document's links and groups are those up to its last token.
         a_to, b_to = np.cumsum(a_sizes), np.cumsum(b_sizes)
@@ -341,7 +361,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, sentence_piece: str) -> D
     lengths = tokenizers.a_lengths, tokenizers.b_lengths
     tokens = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                     .mapInArrow(_encode(byte_level, sentence_piece, BLOCK_BYTES), TOKENS_DDL), "tokens")
-    counted = staged(tokens.select("block", "a_ids", "b_ids").mapInArrow(_count(lengths, width), COUNTS_DDL),
+    counted = staged(tokens.drop("doc_id").mapInArrow(_count(lengths, width), COUNTS_DDL),
                      "pair-counts")
     distinct = staged(counted.select("part", "pairs").repartition(width, "part").sortWithinPartitions("part")
                       .mapInArrow(_distinct_pairs, "part int, pairs binary"), "pairs")

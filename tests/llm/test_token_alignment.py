@@ -102,3 +102,21 @@ def test_tokens_are_kept_per_document(make_docs, files, monkeypatch):
     found = {r.doc_id: tuple(r)[1:] for r in ta.align_tokenizers(make_docs(texts), *files).collect()}
     assert [found[i] for i in range(len(texts))] == plain_alignment(texts, files)
     assert max(len(r.a_ids) for r in kept["tokens"].select("a_ids").collect()) <= 2 * max(n_a for n_a, *_ in found.values())
+
+
+def test_stored_tokens_are_compressed(make_docs, files, monkeypatch):
+    """Two bytes an id, stored and then shuffled, would take several times the disk of the corpus."""
+    kept, staged = {}, ta.staged
+
+    def watched(df, label):
+        kept[label] = staged(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(ta, "staged", watched)
+    dice = random.Random(3)
+    words = "the of and to in that it was for on with as his they at be this from have or by one had not".split()
+    texts = [" ".join(dice.choices(words, k=2000)) for _ in range(20)]
+    found = {r.doc_id: tuple(r)[1:] for r in ta.align_tokenizers(make_docs(texts), *files).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_alignment(texts, files)
+    stored = sum(len(r.a_ids) + len(r.b_ids) for r in kept["tokens"].select("a_ids", "b_ids").collect())
+    assert stored < 0.75 * 2 * sum(n_a + n_b for n_a, n_b, *_ in found.values())
