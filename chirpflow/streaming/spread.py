live_spread_alerts: one pass over the lines, and a search only where tweets can spread

Symptom: Every line was read and parsed twice, by one stream for the tweets and one for the alerts, and the second one called Python and kept state for each retweeted tweet.
Evidence: Over 0.09 GB most of the time went to that state (161 task seconds in two stages): 2049 CPU seconds a GB, 37 s, 3,180,106 rows read.
Fix: One stream stores the parsed tweets, retweets by known users apart, and looks for alerts among the stored retweets near the batch in time. Only tweets with enough retweets within the span reach Python. Tweets are stored in a new folder and progress in a new place, so a job that is already running reads its landing folder again once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2408 -> 529 s, shuffle 1.64 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 6.36 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 50 -> 75 MB; at 6 GB of input CPU 12208 -> 1952 s, shuffle 9.91 -> 10.03 GB, spill 0.01 -> 0.01 GB, read 59.95 -> 38.10 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 2431 -> 622 s, shuffle 1.64 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 6.36 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 50 -> 75 MB.

@@ -1,27 +1,26 @@
 """Alerts on tweets that start to spread, while the capture arrives.
 
-Two queries follow the landing folder: one keeps the tweets themselves, the other holds the recent
-retweets of every tweet as streaming state and publishes an alert, or an earlier time for one, as
-soon as a batch gives reason to. Both write partitions named by the batch, so a batch that is
-replayed after a failure replaces itself.
+Each batch stores its tweets and then looks for alerts among the stored retweets, reading only those near
+its own in time. It publishes an alert, or an earlier time for one, as soon as it gives reason to. Both
+tables are partitioned by batch, and a batch reads only earlier ones, so one that is replayed after a failure
+replaces itself.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chirpflow.operators.ingest import ingest_tweets_extended, stop_at_offenders
 from chirpflow.streaming.capture_stream import _overwrite_batch, _read_batches, run_available
 
 ALERTS_DDL = "tweet_id BIGINT, alert_ms BIGINT, batch_id BIGINT"
-TWEETS_DDL = "tweet_id BIGINT, user_name STRING, text STRING, batch_id BIGINT"
+TWEETS_DDL = ("tweet_id BIGINT, user_name STRING, text STRING, retweeted_tweet_id BIGINT, user_id BIGINT, "
+              "timestamp_ms BIGINT, batch_id BIGINT, watched BOOLEAN")
 
 
 def spread_time(users: list[int], times: list[int], n: int, span_ms: int) -> int | None:
@@ -42,21 +41,23 @@ def spread_time(users: list[int], times: list[int], n: int, span_ms: int) -> int
     return None
 
 
-def _watch(n: int, span_ms: int):
-    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State: users and times of retweets up to the alert; later ones can't make it earlier."""
-        users, times, alert = state.get if state.exists else ([], [], None)
-        known = set(zip(users, times))
-        for frame in frames:
-            if alert is not None:
-                frame = frame[frame["at"] <= alert]
-            known.update(zip(frame["user_id"].tolist(), frame["at"].tolist()))
-        found = spread_time([u for u, _ in known], [t for _, t in known], n, span_ms)
-        kept = [(int(u), int(t)) for u, t in known if found is None or t <= found]
-        state.update(([u for u, _ in kept], [t for _, t in kept], found))
-        if found is not None and found != alert:
-            yield pd.DataFrame({"tweet_id": [key[0]], "alert_ms": [found]})
-    return watch
+def _new_alerts(retweets: DataFrame, alerts: DataFrame, n: int, span_ms: int) -> DataFrame:
+    """(tweet_id, alert_ms) of tweets that by a ``new`` retweet spread at all, or earlier than ``alerts`` say."""
+    known = alerts.groupBy("tweet_id").agg(F.min("alert_ms").alias("known_ms"))
+    # Retweets after an alert can't make it earlier.
+    earlier = retweets.join(known, "tweet_id", "left").where("known_ms is null or at < known_ms")
+    # Few tweets have n retweets within the span at all; only theirs are searched for different users.
+    tweet = Window.partitionBy("tweet_id")
+    close = F.try_subtract("at", F.lag("at", n - 1).over(tweet.orderBy("at"))) < span_ms
+    likely = (earlier.withColumn("close", close)
+              .withColumn("likely", F.bool_or("close").over(tweet) & F.bool_or("new").over(tweet)).where("likely"))
+
+    def search(own: pd.DataFrame) -> pd.DataFrame:
+        found = spread_time(own["user_id"].tolist(), own["at"].tolist(), n, span_ms)
+        return pd.DataFrame({"tweet_id": own["tweet_id"].iloc[:1], "alert_ms": found}).dropna()
+
+    return (likely.select("tweet_id", "user_id", "at").groupBy("tweet_id")
+            .applyInPandas(search, "tweet_id bigint, alert_ms bigint"))
 
 
 def spread_alerts(stream: DataFrame, out: str, checkpoint: str, n: int = 5, span_ms: int = 600_000,
@@ -67,28 +68,36 @@ def spread_alerts(stream: DataFrame, out: str, checkpoint: str, n: int = 5, span
     lines arrive doesn't matter. With ``on_error="fail"`` an unusable line stops the job.
     """
     lines = stop_at_offenders(stream) if on_error == "fail" else stream
-    tweets = ingest_tweets_extended(lines, keep=["value"])
-    retweets = tweets.where("is_retweet and user_id != 0").select(
-        F.col("retweeted_tweet_id").alias("tweet_id"), "user_id", F.col("timestamp_ms").alias("at"))
-    alerts = retweets.groupBy("tweet_id").applyInPandasWithState(
-        _watch(n, span_ms), "tweet_id bigint, alert_ms bigint",
-        "users array<bigint>, times array<bigint>, alert bigint", "update", GroupStateTimeout.NoTimeout)
-
-    def keep(folder: str):
-        return lambda batch, batch_id: _overwrite_batch(batch, os.path.join(out, folder), batch_id)
-
-    own = tweets.select("tweet_id", "user_name", "text")
-    return [run_available(own.writeStream.foreachBatch(keep("tweets"))
-                          .option("checkpointLocation", os.path.join(checkpoint, "tweets"))),
-            run_available(alerts.writeStream.outputMode("update").foreachBatch(keep("alerts"))
-                          .option("checkpointLocation", os.path.join(checkpoint, "alerts")))]
+    # Retweets by known users lie apart from the other tweets, as they alone are read again for every batch.
+    tweets = ingest_tweets_extended(lines, keep=["value"]).select(
+        "tweet_id", "user_name", "text", "retweeted_tweet_id", "user_id", "timestamp_ms",
+        F.expr("is_retweet and user_id != 0").alias("watched"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, tweets_path, alerts_path = batch.sparkSession, os.path.join(out, "arrivals"), os.path.join(out, "alerts")
+        times, at = Observation(), F.when(F.col("watched"), F.col("timestamp_ms"))
+        _overwrite_batch(batch.observe(times, F.min(at).alias("first"), F.max(at).alias("last")), tweets_path, batch_id,
+                         "watched")
+        first, last = (times.get.get(name) for name in ("first", "last"))
+        if first is None:
+            return
+        # A time may be any 64-bit number.
+        near = F.col("timestamp_ms").between(max(first - span_ms, -2**63), min(last + span_ms, 2**63 - 1))
+        retweets = (_read_batches(spark, tweets_path, TWEETS_DDL)
+                    .where(F.col("watched") & (F.col("batch_id") <= batch_id) & near)
+                    .select(F.col("retweeted_tweet_id").alias("tweet_id"), "user_id", F.col("timestamp_ms").alias("at"),
+                            (F.col("batch_id") == batch_id).alias("new")))
+        alerts = _read_batches(spark, alerts_path, ALERTS_DDL).where(F.col("batch_id") < batch_id)
+        _overwrite_batch(_new_alerts(retweets, alerts, n, span_ms), alerts_path, batch_id)
+
+    return [run_available(tweets.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))]
 
 
 def read_spread_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Current alerts with the tweet itself once it is known: (tweet_id, alert_at, user_name, text)."""
     alerts = (_read_batches(spark, os.path.join(out, "alerts"), ALERTS_DDL)
               .groupBy("tweet_id").agg(F.min("alert_ms").alias("alert_ms")))
-    tweets = (_read_batches(spark, os.path.join(out, "tweets"), TWEETS_DDL).join(alerts, "tweet_id", "left_semi")
+    tweets = (_read_batches(spark, os.path.join(out, "arrivals"), TWEETS_DDL).join(alerts, "tweet_id", "left_semi")
               .groupBy("tweet_id").agg(F.first(F.struct("user_name", "text")).alias("own")))
     return alerts.join(tweets, "tweet_id", "left").select(
         "tweet_id", F.timestamp_millis("alert_ms").alias("alert_at"), "own.user_name", "own.text")

@@ -109,6 +109,26 @@ def test_late_lines_move_an_alert(spark, scratch_dir):
     assert alerts() == {(10, 5100, "made up")}
 
 
+def test_alerts_read_each_line_once(spark, scratch_dir):
+    landing, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("in", "out", "checkpoint"))
+    # Made-up retweets: copies, one user again and again, an unknown user, and the least and greatest times.
+    spreads = [tweet(100 + i, 1 + i, of=10, author=5, at=5000 + i) for i in range(3)]
+    one_user = [tweet(200 + i, 1, of=20, author=5, at=5000 + i) for i in range(5)]
+    slow = [tweet(300 + i, 1 + i, of=30, author=5, at=5000 + 1000 * i) for i in range(5)]
+    odd = [tweet(400 + i, user, of=10, at=at) for i, (user, at) in enumerate([(9, 2**63 - 1), (8, -2**63), (0, 4999)])]
+    lines = [*spreads[:2], *spreads[:2], *one_user, *slow, *odd, "", tweet(10, 5), tweet(10, 5)]
+    land(landing, 1, lines)
+    land(landing, 2, [tweet(500)])
+    land(landing, 3, [])
+    first = spread_alerts(text_stream(spark, landing, 1), out, checkpoint, n=3, span_ms=1000)
+    assert sum(p["numInputRows"] for query in first for p in query.recentProgress) == len(lines) + 1
+    assert read_spread_alerts(spark, out).count() == 0
+    land(landing, 4, spreads[2:])
+    spread_alerts(text_stream(spark, landing, 1), out, checkpoint, n=3, span_ms=1000)
+    found = read_spread_alerts(spark, out).selectExpr("tweet_id", "unix_millis(alert_at)", "user_name", "text")
+    assert [tuple(r) for r in found.collect()] == [(10, 5002, "user 5", "made up")]
+
+
 def test_spread_time():
     assert spread_time([1, 1, 2, 3], [0, 5, 6, 10], 3, 10) == 10
     assert spread_time([1, 2, 3], [0, 6, 10], 3, 10) is None
