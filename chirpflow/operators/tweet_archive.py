@@ -13,8 +13,9 @@ from chirpflow.schema import EXTENDED_COLUMNS
 
 def delete_notices(capture: DataFrame) -> DataFrame:
     """(status_id): tweets that delete notices in the capture name, repeats kept."""
-    # Only lines that can hold the key are parsed; it may be written with escapes.
-    lines = capture.where(F.col("value").rlike(r"delete|\\u"))
+    # Only lines that can hold the key are parsed; its letters may be written as escapes, \u0064 to \u0074.
+    value = F.col("value")
+    lines = capture.where(value.contains("delete") | value.contains("\\u006") | value.contains("\\u0074"))
     notice = F.from_json("value", "delete STRUCT<status: STRUCT<id: STRING>>, _corrupt STRING", JSON_OPTIONS)
     return (lines.select(F.explode(F.array(notice)).alias("j")).where("j._corrupt is null")
             .select(integer_from_text(F.col("j.delete.status.id")).alias("status_id"))

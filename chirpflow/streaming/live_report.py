@@ -87,8 +87,8 @@ def live_most_retweeted(stream: DataFrame, out: str, checkpoint: str, k: int = 1
         written("changes", changes.groupBy("user_id", "tweet_id").agg(F.sum("change").alias("change")))
         # A row without a place marks the batch, so that an empty report replaces an earlier one too.
         report = current_report(spark, out, batch_id, k, n)
-        written("report", report.union(spark.createDataFrame(
-            [(None,) * len(report.columns)], SCHEMAS["report"].removesuffix(", batch_id BIGINT"))))
+        mark = spark.range(1, numPartitions=1).select(F.lit(None).cast("bigint").alias("pos"))
+        written("report", report.unionByName(mark, allowMissingColumns=True))
 
     return run_available(lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 

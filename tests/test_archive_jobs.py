@@ -24,9 +24,10 @@ def test_delete_notices(spark):
     # Made-up notices: numbers and digit strings count, everything else is no notice.
     lines = ['{"delete":{"status":{"id":7,"user_id":1}}}', "{delete:{'status':{'id':'8'}}} tail",
              '{"\\u0064elete":{"status":{"id":9}}}', '{"delete":{"status":{"id":1.5}}}', '{"delete":null}',
+             '{"de\\u006Cete":{"status":{"id":11}}}', '{"dele\\u0074e":{"status":{"id":12}}}', None,
              '[{"delete":{"status":{"id":10}}}]', '{"delete":{"status":{"id":', '{"text":"delete"}', "delete", ""]
     found = delete_notices(spark.createDataFrame([(v,) for v in lines], "value string"))
-    assert sorted(r.status_id for r in found.collect()) == [7, 8, 9]
+    assert sorted(r.status_id for r in found.collect()) == [7, 8, 9, 11, 12]
 
 
 def test_merged_archive(spark, odd_dir, scratch_dir):

@@ -16,6 +16,7 @@ from chirpflow.plans import capture_queries as cq
 from chirpflow.plans import jobs
 from chirpflow.session import shared_dir
 from chirpflow.sources.tar_archives import damaged_members, read_archives
+from chirpflow.streaming.capture_stream import _read_batches
 from chirpflow.streaming.hashtags import text_stream
 from chirpflow.streaming.live_report import live_most_retweeted, read_live_report
 from chirpflow.streaming.spread import read_spread_alerts, spread_alerts, spread_time
@@ -93,6 +94,14 @@ def test_live_report_withdraws_and_resumes(spark, scratch_dir):
         live_most_retweeted(text_stream(spark, landing), out, checkpoint, on_error="fail")
 
 
+def test_tables_without_a_batch_cost_nothing(spark, scratch_dir):
+    none = _read_batches(spark, os.path.join(scratch_dir, "none"), "tweet_id bigint, batch_id bigint")
+    arrived = spark.range(3).withColumnRenamed("id", "tweet_id").join(none, "tweet_id", "left_anti")
+    plan = arrived._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "RDD" not in plan
+    assert none.count() == 0 and arrived.count() == 3
+
+
 def test_late_lines_move_an_alert(spark, scratch_dir):
     landing, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("in", "out", "checkpoint"))
 
