@@ -46,8 +46,10 @@ def current_report(spark: SparkSession, out: str, batch_id: int, k: int, n: int)
     total = F.sum("change").alias("retweet_count")
     authors = top_k(changes.where("user_id is not null").groupBy("user_id").agg(total).where("retweet_count > 0"),
                     user_order(), k, "user_rank").select("user_id", "user_rank")
-    counts = changes.groupBy("tweet_id").agg(total).where("retweet_count > 0")
-    rows = (tweets.join(F.broadcast(authors), "user_id").join(deleted, "tweet_id", "left_anti").join(counts, "tweet_id"))
+    # Deleted tweets leave the counts; taken out of the tweets, all of those would be shuffled with their texts.
+    counts = (changes.groupBy("tweet_id").agg(total).where("retweet_count > 0")
+              .join(deleted.select("tweet_id"), "tweet_id", "left_anti"))
+    rows = tweets.join(F.broadcast(authors), "user_id").join(counts, "tweet_id")
     order = Window.partitionBy("user_rank").orderBy(F.desc("retweet_count"), "tweet_id")
     return (rows.withColumn("pos", F.row_number().over(order).cast("bigint")).where(F.col("pos") <= n)
             .select("user_rank", "pos", "user_id", "tweet_id", "retweet_count", extended_card().alias("card")))

@@ -18,7 +18,7 @@ from chirpflow.session import shared_dir
 from chirpflow.sources.tar_archives import damaged_members, read_archives
 from chirpflow.streaming.capture_stream import _read_batches
 from chirpflow.streaming.hashtags import text_stream
-from chirpflow.streaming.live_report import live_most_retweeted, read_live_report
+from chirpflow.streaming.live_report import current_report, live_most_retweeted, read_live_report
 from chirpflow.streaming.spread import read_spread_alerts, spread_alerts, spread_time
 
 
@@ -87,6 +87,9 @@ def test_live_report_withdraws_and_resumes(spark, scratch_dir):
     assert report() == [(5, 10, 3)]
     land(landing, 2, [*first, deleted(100), deleted(101), deleted(999), tweet(201, 1, of=20, author=6)])
     assert report() == [(6, 20, 2)] and report() == [(6, 20, 2)]
+    # Deletions are matched with counts, not with whole tweets.
+    plan = current_report(spark, out, 1, 1, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 1 and "text#" not in plan.split("LeftAnti")[1]
     land(landing, 3, [deleted(20), tweet(999, 1, of=10, author=5)])
     assert report() == []
     land(landing, 4, ["not JSON"])
